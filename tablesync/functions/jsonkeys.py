@@ -39,4 +39,4 @@ def property_by_key(text: Column, raw_keys: Column, norm_keys: Column, name: str
     pos = F.array_position(norm_keys, F.lit(name))
     key = F.when(pos > 0, F.element_at(raw_keys, pos.cast("int")))
     path = F.concat(F.lit("$['"), F.replace(key, F.lit("'"), F.lit("\\'")), F.lit("']"))
-    return F.when(key.isNotNull(), F.get_json_object(text, path))
+    return F.when(key.isNotNull(), F.call_function("get_json_object", text, path))

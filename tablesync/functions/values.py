@@ -19,9 +19,10 @@ Conversion rules:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -55,13 +56,11 @@ def unwrap_extended(raw: Column) -> Column:
     return F.when(raw.startswith("{") & wrapped.isNotNull(), wrapped).otherwise(raw)
 
 
-def to_long(raw: Column) -> Column:
-    """bigint from raw JSON text; null when it is absent or does not convert."""
-    u = unwrap_extended(raw)
+def _long_of(u: Column) -> Column:
+    whole = F.regexp_extract(u, r"^(-?[0-9]+)(\.0*)?$", 1)
     as_double = u.try_cast("double")
     return (
-        F.when(u.rlike(INTEGER_TEXT), u.try_cast("bigint"))
-        .when(u.rlike(WHOLE_DECIMAL_TEXT), F.regexp_extract(u, r"^(-?[0-9]+)", 1).try_cast("bigint"))
+        F.when(whole != "", whole.try_cast("bigint"))
         .when(
             u.rlike(EXPONENT_TEXT) & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.0e18)),
             as_double.cast("bigint"),
@@ -69,6 +68,12 @@ def to_long(raw: Column) -> Column:
     )
 
 
+def to_long(raw: Column) -> Column:
+    """bigint from raw JSON text; null when it is absent or does not convert."""
+    wrapped = F.get_json_object(raw, "$['$numberLong']")
+    return F.when(raw.startswith("{"), _long_of(wrapped)).otherwise(_long_of(raw))
+
+
 def to_double(raw: Column) -> Column:
     u = unwrap_extended(raw)
     return F.when(u.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), u.try_cast("double"))
@@ -97,7 +102,8 @@ class Conformed:
     errors: Column
 
 
-def _leaf(raw: Column, dtype: DataType, path: str) -> Conformed:
+def _convert_leaf(raw: Column, dtype: DataType) -> tuple[Column, Column]:
+    """(value, bad) for one raw JSON text leaf."""
     if isinstance(dtype, LongType):
         value = to_long(raw)
     elif isinstance(dtype, DoubleType):
@@ -105,60 +111,85 @@ def _leaf(raw: Column, dtype: DataType, path: str) -> Conformed:
     elif isinstance(dtype, BooleanType):
         value = to_boolean(raw)
     elif isinstance(dtype, DateType):
-        value = F.try_to_date(raw, "yyyy-MM-dd") if hasattr(F, "try_to_date") else raw.try_cast("date")
+        value = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).cast("date")
     elif isinstance(dtype, StringType):
-        value = to_text(raw)
-        bad = raw.isNotNull() & _is_container(raw)
-        return Conformed(F.when(~bad, value), F.when(bad, F.array(F.lit(path))).otherwise(F.array()))
+        container = raw.isNotNull() & _is_container(raw)
+        return F.when(~container, to_text(raw)), container
     else:
-        raise TypeError(f"no conversion for {dtype.simpleString()} at {path}")
-    bad = raw.isNotNull() & value.isNull()
-    return Conformed(value, F.when(bad, F.array(F.lit(path))).otherwise(F.array()))
+        raise TypeError(f"no conversion for {dtype.simpleString()}")
+    return value, raw.isNotNull() & value.isNull()
 
 
-def _text_schema(dtype: StructType) -> str:
-    return ", ".join(f"`{f.name}` string" for f in dtype.fields)
+def text_schema(dtype: DataType) -> str:
+    """The DDL of ``dtype`` with every scalar leaf read as raw JSON text."""
+    if isinstance(dtype, StructType):
+        return "struct<" + ",".join(f"`{f.name}`:{text_schema(f.dataType)}" for f in dtype.fields) + ">"
+    if isinstance(dtype, ArrayType):
+        return f"array<{text_schema(dtype.elementType)}>"
+    return "string"
 
 
-def _conform(raw: Column, dtype: DataType, path: str) -> Conformed:
+def _convert_parsed(parsed: Column, dtype: DataType, path: str) -> tuple[Column, list[tuple[str, Column]]]:
+    """Convert a value already parsed with ``text_schema``: (value, [(path, bad flag), ...])."""
     if isinstance(dtype, StructType):
-        parsed = F.from_json(raw, _text_schema(dtype))
-        parts = [_conform(parsed.getField(f.name), f.dataType, f"{path}.{f.name}".lstrip(".")) for f in dtype.fields]
-        not_object = raw.isNotNull() & ~is_json_object(raw)
-        value = F.when(raw.isNotNull() & ~not_object, F.struct(*[p.value.alias(f.name) for p, f in zip(parts, dtype.fields)]))
-        inner = F.concat(*[p.errors for p in parts]) if parts else F.array()
-        errors = F.when(not_object, F.array(F.lit(path or "$"))).when(raw.isNotNull(), inner).otherwise(F.array())
-        return Conformed(value, errors)
+        fields, checks = [], []
+        for f in dtype.fields:
+            v, c = _convert_parsed(parsed.getField(f.name), f.dataType, f"{path}.{f.name}".lstrip("."))
+            fields.append(v.alias(f.name))
+            checks.extend(c)
+        return F.when(parsed.isNotNull(), F.struct(*fields)), checks
     if isinstance(dtype, ArrayType):
-        items = F.from_json(raw, "array<string>")
         elem = dtype.elementType
-        value = F.transform(items, lambda x: _conform(x, elem, f"{path}[]").value)
-        inner = F.flatten(F.transform(items, lambda x: _conform(x, elem, f"{path}[]").errors))
-        errors = (
-            F.when(raw.isNotNull() & items.isNull(), F.array(F.lit(path)))
-            .when(raw.isNotNull(), F.array_distinct(inner))
-            .otherwise(F.array())
-        )
-        return Conformed(value, errors)
-    return _leaf(raw, dtype, path)
 
-
-def conform(text: Column, schema: str | StructType) -> Conformed:
-    """Parse JSON text against a declared schema.
-
-    Returns the typed struct (null when the text is not a JSON object) and an ``array<string>``
-    naming every field whose value did not convert; ``$`` names a document that is not an object.
+        def one(x: Column) -> Column:
+            v, c = _convert_parsed(x, elem, f"{path}[]")
+            flag = F.lit(False)
+            for _, b in c:
+                flag = flag | F.coalesce(b, F.lit(False))
+            return F.struct(v.alias("v"), flag.alias("bad"))
+
+        converted = F.transform(parsed, one)
+        value = F.transform(converted, lambda e: e.getField("v"))
+        bad = F.coalesce(F.exists(converted, lambda e: e.getField("bad")), F.lit(False))
+        return value, [(path, bad)]
+    v, b = _convert_leaf(parsed, dtype)
+    return v, [(path, b)]
+
+
+def conform_frame(df: DataFrame, text_col: str, schema: str | StructType, keep: Sequence[str] = (),
+                  errors_col: str = "_errors") -> DataFrame:
+    """Parse a JSON text column against a declared schema, one column per top-level field.
+
+    The text is parsed once, with every leaf read as raw text; conversions then run over those
+    parsed columns in a second projection, so no expression re-parses the document.  The
+    ``errors_col`` array names every field whose value did not convert, ``$`` when the text is
+    not a JSON object.  Unknown fields are dropped and missing ones are null.
     """
     dtype = struct_type(schema) if isinstance(schema, str) else schema
-    return _conform(text, dtype, "")
+    parsed = df.select(
+        *keep,
+        F.from_json(F.col(text_col), text_schema(dtype)).alias("_parsed"),
+        is_json_object(F.col(text_col)).alias("_is_object"),
+    )
+    cols, checks = [], []
+    for f in dtype.fields:
+        v, c = _convert_parsed(F.col("_parsed").getField(f.name), f.dataType, f.name)
+        cols.append(v.alias(f.name))
+        checks.extend(c)
+    errors = F.array_compact(F.array(
+        F.when(~F.col("_is_object"), F.lit("$")),
+        *[F.when(F.col("_is_object") & b, F.lit(p)) for p, b in checks],
+    ))
+    return parsed.select(*keep, *cols, errors.alias(errors_col))
 
 
-def conform_columns(text: Column, schema: str | StructType, prefix: str = "") -> tuple[list[Column], Column]:
-    """``conform`` spread into one column per top-level field, plus the errors column."""
+def conform(text: Column, schema: str | StructType) -> Conformed:
+    """Column form of ``conform_frame`` for small nested values (one parse, then conversion)."""
     dtype = struct_type(schema) if isinstance(schema, str) else schema
-    result = conform(text, dtype)
-    cols = [result.value.getField(f.name).alias(prefix + f.name) for f in dtype.fields]
-    return cols, result.errors
+    parsed = F.from_json(text, text_schema(dtype))
+    value, checks = _convert_parsed(parsed, dtype, "")
+    errors = F.array_compact(F.array(*[F.when(b, F.lit(p or "$")) for p, b in checks]))
+    return Conformed(F.when(is_json_object(text), value), errors)
 
 
 def empty_to_null(col: Column) -> Column:

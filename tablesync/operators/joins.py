@@ -54,3 +54,32 @@ def lines_without_bom(lines: DataFrame, bom: DataFrame, keys: Sequence[str] = ("
     pairs = lines.select(*keys).distinct()
     unmatched = pairs.join(bom.select(on).distinct(), on=on, how="left_anti")
     return unmatched.select(*keys)
+
+
+def refresh_join_view(view: DataFrame | None, lines: DataFrame, bom: DataFrame, lookback: int = 100,
+                      marks: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """One incremental refresh of the derived order-line table.
+
+    Lines created or updated at or after the view's matching maximum minus ``lookback`` are
+    joined to their BOM and upserted by line id.  An empty (or missing) view takes the full
+    join.  Changes made only to a BOM are not picked up.  ``marks`` passes the view's
+    (max createdat, max updatedat) when the caller already holds them.
+    """
+    from tablesync.operators.merge import upsert_by_key
+
+    if view is None:
+        return join_lines_to_bom(lines, bom)
+    if marks is None:
+        row = view.agg(F.max("createdat").alias("c"), F.max("updatedat").alias("u")).first()
+        marks = (row["c"], row["u"])
+    c, u = marks
+    if c is None and u is None:
+        changed = lines
+    else:
+        pred = F.lit(False)
+        if c is not None:
+            pred = pred | (F.col("createdat") >= F.lit(c - lookback))
+        if u is not None:
+            pred = pred | (F.col("updatedat") >= F.lit(u - lookback))
+        changed = lines.where(F.coalesce(pred, F.lit(False)))
+    return upsert_by_key(view, join_lines_to_bom(changed, bom), ["orderlineid"])

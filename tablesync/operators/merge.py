@@ -166,14 +166,17 @@ def replay_tails_from_delta(history: DataFrame, time_col: str, night: str = "ext
     return history.join(cuts, on=night, how="inner").where(survives).drop("_later_cut", "_has_later")
 
 
-def replay_tails_from_mark(history: DataFrame, time_col: str, mark_ms: Column, night: str = "extracted_at") -> DataFrame:
+def replay_tails_from_mark(history: DataFrame, time_col: str, mark_ms: Column, night: str = "extracted_at",
+                           nights: DataFrame | None = None) -> DataFrame:
     """``replace_tail_from_mark`` night after night, where each night's mark derives from the
     previous loaded night (``mark_ms`` is evaluated on that night's value of ``night``).
 
     Marks grow with the nights, so a row of night ``i`` survives every later night when it is
     below the mark the next night uses, ``mark_ms(i)``; rows of the last night all stay.
+    ``nights`` lists the nights that load (a loading night may bring no rows and still cuts);
+    it defaults to the nights present in ``history``.
     """
-    nights = history.select(night).distinct()
+    nights = (nights if nights is not None else history).select(night).distinct()
     later = Window.orderBy(F.col(night).desc()).rowsBetween(Window.unboundedPreceding, -1)
     flags = nights.select(night, (F.count(F.lit(1)).over(later) > 0).alias("_has_later"))
     survives = ~F.col("_has_later") | (F.col(time_col) < mark_ms)

@@ -15,7 +15,7 @@ from tablesync import schemas
 from tablesync.functions.times import local_date, ms_to_12h_clock, scale_epoch
 from tablesync.operators.audit import high_water_marks
 from tablesync.operators.filters import changed_or_undated, changed_since, changed_with_status
-from tablesync.operators.joins import join_lines_to_bom, lines_without_bom
+from tablesync.operators.joins import join_lines_to_bom, lines_without_bom, refresh_join_view
 from tablesync.plans.common import NIGHT, latest_version, nightly_upserts, publish
 from tablesync.session import scratch_dir
 from tablesync.sinks import read_extract, write_extract
@@ -161,3 +161,67 @@ def order_line_view_build(spark: SparkSession, root: str) -> DataFrame:
 def order_lines_missing_bom(spark: SparkSession, root: str) -> DataFrame:
     """Current order lines that no BOM row matches: the rows the derived table drops."""
     return lines_without_bom(current_lines(lines(spark, root)), current_boms(boms(spark, root)))
+
+
+# Look-back of the incremental view refresh, in epoch milliseconds.
+VIEW_LOOKBACK_MS = 100
+LINEAGE_CUT_EVERY = 8
+
+
+def version_intervals(extracts: DataFrame, key: str, required: tuple[str, ...]) -> DataFrame:
+    """Each landed version of a keyed table with the night it stops being current.
+
+    A row is current from its ``extracted_at`` until the next night that carries its key
+    (``_until``, null while still current).  The next-night lookup runs over the distinct
+    (key, night) pairs only, so a key with many copies does not crowd one task.
+    """
+    from pyspark.sql import Window
+
+    from tablesync.operators.quality import bad_rows_flag, passing_nights
+
+    bad = bad_rows_flag(extracts, list(required))
+    good = passing_nights(extracts, bad, 0).where(~bad)
+    nights = good.select(key, NIGHT).distinct()
+    nxt = F.lead(NIGHT).over(Window.partitionBy(key).orderBy(NIGHT))
+    spans = nights.select(key, NIGHT, nxt.alias("_until"))
+    return good.join(spans, on=[key, NIGHT], how="inner")
+
+
+def current_at(versions: DataFrame, night: int) -> DataFrame:
+    """The versions current after ``night``: the replayed upsert of every night up to it."""
+    n = F.lit(night)
+    return versions.where((F.col(NIGHT) <= n) & (F.col("_until").isNull() | (F.col("_until") > n)))
+
+
+def order_line_view_refresh(spark: SparkSession, root: str, lookback: int = VIEW_LOOKBACK_MS) -> DataFrame:
+    """Nightly incremental upkeep of the derived order-line table, replayed night by night.
+
+    Each night loads the BOM table before the lines, then joins only the lines changed since the
+    view's bookmarks (minus the look-back) and upserts them by line id.  The view's bookmarks
+    are two scalars per night; the view itself stays distributed and its lineage is cut with
+    reliable checkpoints in the session's checkpoint folder.
+    """
+    from tablesync.session import checkpoint_root
+
+    checkpoint_root(spark)
+    line_versions = version_intervals(lines(spark, root), "orderlineid", tuple(schemas.REQUIRED["order_lines"])).persist()
+    bom_versions = version_intervals(boms(spark, root), "orderbomid", tuple(schemas.REQUIRED["order_boms"])).persist()
+    nights = sorted(
+        r[0] for r in line_versions.select(NIGHT).union(bom_versions.select(NIGHT)).distinct().collect()
+    )
+    view = None
+    marks = (None, None)
+    for i, night in enumerate(nights):
+        refreshed = refresh_join_view(view, current_at(line_versions, night), current_at(bom_versions, night),
+                                      lookback, marks)
+        refreshed = refreshed.checkpoint(eager=True) if (i + 1) % LINEAGE_CUT_EVERY == 0 else refreshed.persist()
+        row = refreshed.agg(F.max("createdat").alias("c"), F.max("updatedat").alias("u"), F.count(F.lit(1)).alias("n")).first()
+        marks = (row["c"], row["u"]) if row["n"] else (None, None)
+        if view is not None:
+            view.unpersist()
+        view = refreshed
+    line_versions.unpersist()
+    bom_versions.unpersist()
+    if view is None:
+        return publish(join_lines_to_bom(current_lines(lines(spark, root)), current_boms(boms(spark, root))).limit(0), "order_line_view")
+    return publish(view, "order_line_view")

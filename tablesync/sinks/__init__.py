@@ -23,7 +23,8 @@ def write_extract(df: DataFrame, path: str, fmt: str = "csv", single_file: bool
     out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite").option("compression", "gzip")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+        (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         writer.json(path)
     else:
@@ -35,7 +36,8 @@ def read_extract(spark: SparkSession, path: str, schema: str, fmt: str = "csv")
     """Read an extract written by ``write_extract`` back with declared column types."""
     if fmt == "csv":
         return (spark.read.schema(schema).option("header", True).option("escape", '"')
-                .option("multiLine", True).option("mode", "FAILFAST").csv(path))
+                .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST").csv(path))
     return spark.read.schema(schema).json(path)
 
 
