@@ -20,13 +20,16 @@ IST_OFFSET_TEXT = "+0530"
 BEGINNING_OF_TIME = 1420050600
 
 _UNIT_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1}
-_EPOCH_NTZ = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def local_wall_clock(epoch: Column, unit: str = "ms", offset_seconds: int = IST_OFFSET_SECONDS) -> Column:
     """The local wall-clock time of an epoch, as ``TIMESTAMP_NTZ``."""
     micros = epoch.cast("bigint") * F.lit(_UNIT_MICROS[unit]) + F.lit(offset_seconds * 1_000_000)
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def local_date(epoch: Column, unit: str = "ms", offset_seconds: int = IST_OFFSET_SECONDS) -> Column:

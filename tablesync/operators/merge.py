@@ -186,13 +186,14 @@ def replay_tails_from_mark(history: DataFrame, time_col: str, mark_ms: Column, n
 def replay_versions(flat: DataFrame, keys: Sequence[str], night: str = "extracted_at") -> DataFrame:
     """``replace_versions`` night after night, in one pass.
 
-    Each version key keeps the rows of the latest night that carried it.  Those rows keep their
-    repeats only when that night is the last one; otherwise a later night de-duplicated them as
-    retained rows.
+    Each version key keeps the rows of the latest night that carried it (a null key part never
+    matches, so such rows all stay).  Rows keep their repeats only when their night is the last
+    one; otherwise a later night de-duplicated them as retained rows.
     """
     keys = list(keys)
-    latest = flat.groupBy(*keys).agg(F.max(night).alias(night))
-    kept = flat.join(latest, on=keys + [night], how="left_semi")
+    dated = flat.where(_all_set(keys))
+    latest = dated.groupBy(*keys).agg(F.max(night).alias(night))
+    kept = dated.join(latest, on=keys + [night], how="left_semi").unionByName(flat.where(_any_null(keys)))
     last_night = flat.agg(F.max(night).alias("_last"))
     marked = kept.crossJoin(F.broadcast(last_night))
     final = marked.where(F.col(night) == F.col("_last")).drop("_last", night)

@@ -42,7 +42,7 @@ NOT_JSON, MISSING_REQUIRED, BAD_VALUE = "not_json", "missing_required", "bad_val
 
 
 def _fields(ddl: str) -> list[str]:
-    return [f.name for f in schemas.struct_type(ddl).fields]
+    return schemas.field_names(ddl)
 
 
 def _reason(doc: Column, required_raw: Column | None, errors: Column) -> Column:

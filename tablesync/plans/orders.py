@@ -32,7 +32,7 @@ BOM_COLUMNS = schemas.without(schemas.ORDER_BOMS, NIGHT)
 
 
 def _columns(ddl: str) -> list[str]:
-    return [f.name for f in schemas.struct_type(ddl).fields]
+    return schemas.field_names(ddl)
 
 
 def headers(spark: SparkSession, root: str) -> DataFrame:

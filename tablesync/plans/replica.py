@@ -101,7 +101,7 @@ def order_replica_poll_cycle(spark: SparkSession, root: str, cut: int = REPLICA_
     extracts = read_table(spark, root, "order_headers")
     replica = orders.current_headers(extracts.where(F.col(NIGHT) <= F.lit(cut))).drop(NIGHT)
     source = orders.source_headers(extracts)
-    columns = [f.name for f in schemas.struct_type(orders.HEADER_COLUMNS).fields]
+    columns = schemas.field_names(orders.HEADER_COLUMNS)
     return publish(poll_and_upsert(replica, source).select(*columns), "replica_order_headers")
 
 

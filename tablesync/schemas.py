@@ -119,7 +119,26 @@ def struct_type(ddl: str) -> StructType:
     return parsed
 
 
+def _top_level_fields(ddl: str) -> list[str]:
+    """The top-level ``name type`` entries of a DDL field list (split outside ``<...>``)."""
+    fields, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            fields.append(ddl[start:i].strip())
+            start = i + 1
+    fields.append(ddl[start:].strip())
+    return [f for f in fields if f]
+
+
+def field_names(ddl: str) -> list[str]:
+    """Top-level field names of a DDL field list, without a Spark session."""
+    return [f.split()[0].strip("`") for f in _top_level_fields(ddl)]
+
+
 def without(ddl: str, *names: str) -> str:
     """The DDL field list minus the named top-level fields."""
-    kept = [f for f in struct_type(ddl).fields if f.name not in names]
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    return ", ".join(f for f in _top_level_fields(ddl) if f.split()[0].strip("`") not in names)
