@@ -88,9 +88,9 @@ def poll_and_upsert(replica: DataFrame, source: DataFrame, key: str = "orderid")
 
     Both bookmarks come from one aggregate of the replica, taken before the pull.
     """
-    marks = replica.agg(F.max("createdat").alias("c"), F.max("updatedat").alias("u"))
+    marks = F.struct(F.max("createdat").alias("c"), F.max("updatedat").alias("u"))
     pulled = filter_by_scalar(
-        source, marks, F.struct(F.col("c"), F.col("u")),
+        source, replica, marks,
         lambda m: F.coalesce((F.col("createdat") > m.getField("c")) | (F.col("updatedat") > m.getField("u")), F.lit(False)),
     )
     return upsert_by_key(replica, pulled, [key])
