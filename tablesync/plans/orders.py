@@ -15,7 +15,7 @@ from tablesync import schemas
 from tablesync.functions.times import local_date, ms_to_12h_clock, scale_epoch
 from tablesync.operators.audit import high_water_marks
 from tablesync.operators.filters import changed_or_undated, changed_since, changed_with_status
-from tablesync.operators.joins import join_lines_to_bom, lines_without_bom, refresh_join_view
+from tablesync.operators.joins import join_lines_to_bom, lines_without_bom
 from tablesync.plans.common import NIGHT, latest_version, nightly_upserts, publish
 from tablesync.session import scratch_dir
 from tablesync.sinks import read_extract, write_extract
@@ -193,35 +193,78 @@ def current_at(versions: DataFrame, night: int) -> DataFrame:
     return versions.where((F.col(NIGHT) <= n) & (F.col("_until").isNull() | (F.col("_until") > n)))
 
 
+def joined_version_intervals(line_versions: DataFrame, bom_versions: DataFrame) -> DataFrame:
+    """Every (line version, BOM version) pair with the same product, projected into the derived
+    layout, with the nights ``[_from, _to)`` during which both are current."""
+    lv = line_versions.select(*join_columns("line"), F.col(NIGHT).alias("_ls"), F.col("_until").alias("_le"))
+    bv = bom_versions.select(F.col("productid").alias("_bom_key"), *join_columns("bom"),
+                             F.col(NIGHT).alias("_bs"), F.col("_until").alias("_be"))
+    pairs = lv.join(bv, lv["productid"] == bv["_bom_key"], "inner")
+    start = F.greatest("_ls", "_bs")
+    end = F.when(F.col("_le").isNull(), F.col("_be")).when(F.col("_be").isNull(), F.col("_le")).otherwise(F.least("_le", "_be"))
+    projected = pairs.select(
+        *[F.col(c) for c in join_columns("line")],
+        *[F.col(c) for c in join_columns("bom")],
+        start.alias("_from"), end.alias("_to"),
+    )
+    return projected.where(F.col("_to").isNull() | (F.col("_from") < F.col("_to")))
+
+
+def join_columns(side: str) -> tuple[str, ...]:
+    """The columns the derived table takes from the line or from the BOM."""
+    from tablesync.operators.joins import BOM_COLUMNS, LINE_COLUMNS
+
+    return LINE_COLUMNS if side == "line" else BOM_COLUMNS
+
+
 def order_line_view_refresh(spark: SparkSession, root: str, lookback: int = VIEW_LOOKBACK_MS) -> DataFrame:
     """Nightly incremental upkeep of the derived order-line table, replayed night by night.
 
     Each night loads the BOM table before the lines, then joins only the lines changed since the
-    view's bookmarks (minus the look-back) and upserts them by line id.  The view's bookmarks
-    are two scalars per night; the view itself stays distributed and its lineage is cut with
-    reliable checkpoints in the session's checkpoint folder.
+    view's bookmarks (minus the look-back) and upserts them by line id.  The join of every line
+    version with every BOM version of its product is computed once, with the nights both are
+    current, so a night's delta is a filter of that table.  Only the view's two bookmarks reach
+    the Spark driver each night; the view stays distributed and its lineage is cut with reliable
+    checkpoints in the session's checkpoint folder.
     """
+    from tablesync.operators.joins import ORDER_LINE_VIEW
+    from tablesync.operators.merge import upsert_by_key
     from tablesync.session import checkpoint_root
 
     checkpoint_root(spark)
-    line_versions = version_intervals(lines(spark, root), "orderlineid", tuple(schemas.REQUIRED["order_lines"])).persist()
-    bom_versions = version_intervals(boms(spark, root), "orderbomid", tuple(schemas.REQUIRED["order_boms"])).persist()
+    line_versions = version_intervals(lines(spark, root), "orderlineid", tuple(schemas.REQUIRED["order_lines"]))
+    bom_versions = version_intervals(boms(spark, root), "orderbomid", tuple(schemas.REQUIRED["order_boms"]))
+    pairs = joined_version_intervals(line_versions, bom_versions)
+    layout = schemas.field_names(ORDER_LINE_VIEW)
+    typed = pairs.select(
+        *[F.col(c) for c in ("orderlineid", "orderid", "productid", "createdat", "createdby", "updatedat", "updatedby",
+                             "dealid", "merchantid", "title", "quantity")],
+        F.col("unitprice").cast("bigint").alias("unitprice"), F.col("finalprice").cast("bigint").alias("finalprice"),
+        F.col("status"), F.col("vouchercode"), F.date_format("bookingdate", "yyyy-MM-dd").alias("bookingdate"),
+        F.lit(None).cast("bigint").alias("endat"), F.lit(None).cast("string").alias("cda"),
+        "_from", "_to",
+    ).checkpoint(eager=True)
     nights = sorted(
         r[0] for r in line_versions.select(NIGHT).union(bom_versions.select(NIGHT)).distinct().collect()
     )
-    view = None
-    marks = (None, None)
+    view, marks = None, (None, None)
     for i, night in enumerate(nights):
-        refreshed = refresh_join_view(view, current_at(line_versions, night), current_at(bom_versions, night),
-                                      lookback, marks)
+        n = F.lit(night)
+        current = typed.where((F.col("_from") <= n) & (F.col("_to").isNull() | (F.col("_to") > n))).select(*layout)
+        c, u = marks
+        if view is not None and (c is not None or u is not None):
+            pred = F.lit(False)
+            if c is not None:
+                pred = pred | (F.col("createdat") >= F.lit(c - lookback))
+            if u is not None:
+                pred = pred | (F.col("updatedat") >= F.lit(u - lookback))
+            current = current.where(F.coalesce(pred, F.lit(False)))
+        refreshed = current if view is None else upsert_by_key(view, current, ["orderlineid"])
         refreshed = refreshed.checkpoint(eager=True) if (i + 1) % LINEAGE_CUT_EVERY == 0 else refreshed.persist()
         row = refreshed.agg(F.max("createdat").alias("c"), F.max("updatedat").alias("u"), F.count(F.lit(1)).alias("n")).first()
         marks = (row["c"], row["u"]) if row["n"] else (None, None)
         if view is not None:
             view.unpersist()
-        view = refreshed
-    line_versions.unpersist()
-    bom_versions.unpersist()
-    if view is None:
-        return publish(join_lines_to_bom(current_lines(lines(spark, root)), current_boms(boms(spark, root))).limit(0), "order_line_view")
-    return publish(view, "order_line_view")
+        view = refreshed if row["n"] else None
+    result = view if view is not None else typed.select(*layout).limit(0)
+    return publish(result, "order_line_view")
