@@ -1,8 +1,9 @@
 """Change-capture predicates and row filters.
 
 These are the filters every partial export applies at its source.  They are plain ``where``
-clauses, so Catalyst pushes them into the Parquet or JDBC scan.  A null time never passes a
-comparison.
+clauses over column comparisons, so Catalyst pushes them into the Parquet or JDBC scan.  A null
+time never passes: ``where`` drops rows whose predicate is null, so no null guard is needed
+(one would also stop the pushdown).
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def changed_since_predicate(marks: int | Mapping[str, int], cols: Sequence[str]
 def changed_since(df: DataFrame, marks: int | Mapping[str, int], cols: Sequence[str] | None = None,
                   inclusive: bool = False) -> DataFrame:
     """Rows where any listed time column passes its mark (``>`` or, inclusive, ``>=``)."""
-    return df.where(F.coalesce(changed_since_predicate(marks, cols, inclusive), F.lit(False)))
+    return df.where(changed_since_predicate(marks, cols, inclusive))
 
 
 def changed_since_nested(df: DataFrame, paths: Sequence[str], mark: int, inclusive: bool = True) -> DataFrame:
@@ -52,29 +53,25 @@ def changed_since_nested(df: DataFrame, paths: Sequence[str], mark: int, inclusi
             preds.append(F.exists(F.col(array_col), lambda o: _passes(o.getField(field), mark, inclusive)))
         else:
             preds.append(_passes(F.col(path), mark, inclusive))
-    cond = reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(False)) for p in preds])
-    return df.where(cond)
+    return df.where(reduce(lambda a, b: a | b, preds))
 
 
 def changed_or_undated(df: DataFrame, marks: int | Mapping[str, int], cols: Sequence[str] | None = None,
                        null_col: str = "createdat", inclusive: bool = False) -> DataFrame:
     """``changed_since`` that also takes rows with no creation time."""
-    pred = F.coalesce(changed_since_predicate(marks, cols, inclusive), F.lit(False)) | F.col(null_col).isNull()
-    return df.where(pred)
+    return df.where(changed_since_predicate(marks, cols, inclusive) | F.col(null_col).isNull())
 
 
 def changed_with_status(df: DataFrame, marks: int | Mapping[str, int], status: int,
                         cols: Sequence[str] | None = None, status_col: str = "status",
                         inclusive: bool = False) -> DataFrame:
     """``changed_since`` restricted to one status code."""
-    pred = changed_since_predicate(marks, cols, inclusive) & (F.col(status_col) == F.lit(status))
-    return df.where(F.coalesce(pred, F.lit(False)))
+    return df.where(changed_since_predicate(marks, cols, inclusive) & (F.col(status_col) == F.lit(status)))
 
 
 def filter_flags(df: DataFrame, **flags: bool) -> DataFrame:
     """Rows whose boolean flags equal the given values; a null flag never matches."""
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in flags.items()])
-    return df.where(F.coalesce(cond, F.lit(False)))
+    return df.where(reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in flags.items()]))
 
 
 def filter_date_range(df: DataFrame, col: str, period: str | None, as_of: dt.date,
