@@ -56,15 +56,16 @@ def append_table(df: DataFrame, path: str) -> str:
 def replace_days(df: DataFrame, path: str, day_col: str) -> str:
     """Replace the shards (partitions of ``day_col``) that ``df`` covers, leaving other days.
 
-    Rows are clustered by day before the write so each shard is written by few tasks.  A day
-    with no rows in ``df`` is left as it was: a rerun that must empty a day passes its rows
-    through ``publish_table`` instead.
+    Rows are rebalanced by day before the write, so each shard is written by few tasks while
+    adaptive execution splits a day that holds a large share of the rows over several tasks.
+    A day with no rows in ``df`` is left as it was: a rerun that must empty a day passes its
+    rows through ``publish_table`` instead.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(day_col).write.mode("overwrite").partitionBy(day_col).parquet(path)
+        df.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path
