@@ -277,10 +277,11 @@ def flatten_conversions(docs: DataFrame) -> DataFrame:
     items = F.from_json("doc", "response struct<data: struct<data: array<string>>>")
     exploded = docs.select(NIGHT, F.explode(items.getField("response").getField("data").getField("data")).alias("_item"))
     row = conform(F.col("_item"), schemas.CONVERSION_ROW)
-    return exploded.select(
-        *[row.value.getField(a).getField(b).alias(name) for a, b, name in CONVERSION_COLUMNS],
+    typed = exploded.select(NIGHT, row.value.alias("_row"), (F.size(row.errors) > 0).alias("_bad"))
+    return typed.select(
+        *[F.col("_row").getField(a).getField(b).alias(name) for a, b, name in CONVERSION_COLUMNS],
         report_day(F.col(NIGHT)).alias("dt"),
-        (F.size(row.errors) > 0).alias("_bad"),
+        "_bad",
     )
 
 
@@ -298,9 +299,10 @@ def unnest_affiliates(docs: DataFrame) -> DataFrame:
     envelope = F.from_json("doc", "response struct<data: map<string, string>>")
     entries = docs.select(NIGHT, F.explode(F.map_values(envelope.getField("response").getField("data"))).alias("_entry"))
     member = conform(F.from_json("_entry", "Affiliate string").getField("Affiliate"), schemas.AFFILIATE_ROW).value
-    return entries.select(
-        member.getField("id").alias("affiliate_id"), member.getField("company").alias("company"),
-        member.getField("status").alias("status"), member.getField("city").alias("city"),
+    typed = entries.select(NIGHT, member.alias("_m"))
+    return typed.select(
+        F.col("_m.id").alias("affiliate_id"), F.col("_m.company").alias("company"),
+        F.col("_m.status").alias("status"), F.col("_m.city").alias("city"),
         report_day(F.col(NIGHT)).alias("dt"),
     )
 

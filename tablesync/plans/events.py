@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.jsonkeys import normalised_keys, property_by_key
+from tablesync.functions.jsonkeys import normalised_keys, parse_properties, property_by_key
 from tablesync.operators.quality import passing_nights
 from tablesync.operators.reshape import decode_event_variants
 from tablesync.session import scratch_dir
@@ -33,13 +33,14 @@ def normalise_app_events(raw: DataFrame) -> DataFrame:
     Ids given as numbers become their decimal text; absent keys give null.  ``_bad`` marks a
     line whose properties are not a JSON object.
     """
-    keys, norm = normalised_keys(F.col("properties"))
-    staged = raw.select("event", F.col("drop_date").alias("dt"), "properties", keys.alias("_keys"), norm.alias("_norm"))
+    parsed = raw.select("event", F.col("drop_date").alias("dt"), parse_properties(F.col("properties")).alias("_props"))
+    keys, norm = normalised_keys(F.col("_props"))
+    staged = parsed.select("event", "dt", "_props", keys.alias("_keys"), norm.alias("_norm"))
     props = [
-        property_by_key(F.col("properties"), F.col("_keys"), F.col("_norm"), name).try_cast(dtype).alias(name)
+        property_by_key(F.col("_props"), F.col("_keys"), F.col("_norm"), name).try_cast(dtype).alias(name)
         for name, dtype in APP_EVENT_PROPERTIES
     ]
-    return staged.select("event", "dt", *props, F.col("_keys").isNull().alias("_bad"))
+    return staged.select("event", "dt", *props, F.col("_props").isNull().alias("_bad"))
 
 
 def clean_app_events(raw: DataFrame, budget: int = APP_EVENT_LINE_BUDGET) -> DataFrame:

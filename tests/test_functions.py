@@ -5,14 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.functions.jsonkeys import normalised_keys, property_by_key
+from tablesync.functions.jsonkeys import normalised_keys, parse_properties, property_by_key
 from tablesync.functions.times import local_date, local_text, local_text_to_epoch_ms, ms_to_12h_clock, period_bounds
 
 
 def test_first_key_wins_after_normalisation(spark):
     # Made-up analytics properties with colliding key spellings.
-    text = '{"city": "A", "$city": "B", "page type": "x", "page-type": "y", "Duration": "9", "duration": 1.5, "deal_id": 42}'
-    df = spark.createDataFrame([(text,)], "p string")
+    text = '{"city": "A", "$city": "B", "page type": "x", "page-type": "y", "Duration": "9", "duration": 1.5, "deal_id": 42, "city": "Z"}'
+    df = spark.createDataFrame([(text,)], "p string").select(parse_properties(F.col("p")).alias("p"))
     keys, norm = normalised_keys(F.col("p"))
     staged = df.select("p", keys.alias("k"), norm.alias("n"))
     row = staged.select(*[property_by_key(F.col("p"), F.col("k"), F.col("n"), name).alias(name)
