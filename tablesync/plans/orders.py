@@ -165,7 +165,7 @@ def order_lines_missing_bom(spark: SparkSession, root: str) -> DataFrame:
 
 # Look-back of the incremental view refresh, in epoch milliseconds.
 VIEW_LOOKBACK_MS = 100
-LINEAGE_CUT_EVERY = 8
+LINEAGE_CUT_EVERY = 3
 
 
 def version_intervals(extracts: DataFrame, key: str, required: tuple[str, ...]) -> DataFrame:
