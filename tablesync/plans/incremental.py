@@ -1,0 +1,66 @@
+"""The nightly form of a keyed load: apply one night's extract to the published table.
+
+A night is refused, with the published table and the watermark left as they were, when its bad
+rows (null required fields) exceed the error budget.  Otherwise its good rows are upserted into the
+current table, the result is published (written in full before the table points at it) and only
+then does the watermark advance.  Applying the same night again leaves the same table, so a rerun
+after a failure is safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablesync.operators.merge import upsert_by_key
+from tablesync.operators.quality import LoadRefused, bad_rows_flag
+from tablesync.sinks import publish_table
+
+NIGHT = "extracted_at"
+
+
+@dataclass
+class KeyedTable:
+    """A published current-state table maintained by nightly keyed upserts."""
+
+    table: str
+    root: str
+    keys: Sequence[str]
+    required: Sequence[str] = ()
+    budget: int = 0
+    watermark: int | None = None
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        return spark.table(self.table) if spark.catalog.tableExists(self.table) else None
+
+    def load_night(self, extract: DataFrame) -> int:
+        """Apply one night's extract; returns the advanced watermark or raises ``LoadRefused``."""
+        spark = extract.sparkSession
+        bad = bad_rows_flag(extract, list(self.required))
+        stats = extract.agg(F.count_if(bad).alias("bad"), F.max(NIGHT).alias("night"), F.count(F.lit(1)).alias("rows")).first()
+        if stats["rows"] == 0:
+            raise LoadRefused("empty extract")
+        if stats["bad"] > self.budget:
+            raise LoadRefused(f"{stats['bad']} bad rows exceed the budget of {self.budget}")
+        delta = extract.where(~bad).drop(NIGHT)
+        publish_table(upsert_by_key(self.current(spark), delta, self.keys), self.table, self.root)
+        self.watermark = stats["night"]
+        return self.watermark
+
+
+def load_nights(target: KeyedTable, extracts: DataFrame) -> list[tuple[int, str]]:
+    """Apply every landed night after the target's watermark in ascending order, recording each
+    night as ``success`` or ``failed``; a failed night changes nothing."""
+    nights = [r[0] for r in extracts.select(NIGHT).distinct().orderBy(NIGHT).collect()
+              if target.watermark is None or r[0] > target.watermark]
+    results = []
+    for night in nights:
+        try:
+            target.load_night(extracts.where(F.col(NIGHT) == F.lit(night)))
+            results.append((night, "success"))
+        except LoadRefused:
+            results.append((night, "failed"))
+    return results

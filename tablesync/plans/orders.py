@@ -3,7 +3,7 @@ bookmarks.
 
 Every function of ``(spark, root)`` reads the landed tables below ``root`` and returns the
 job's result.  The loads replay every landed extract in ascending ``extracted_at`` order (a
-backfill) in one pass; the nightly form of the same job is ``plans.nightly``.
+backfill) in one pass; the one-night form of a keyed load is ``plans.incremental``.
 """
 
 from __future__ import annotations

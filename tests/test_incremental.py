@@ -1,0 +1,53 @@
+"""Night-by-night keyed loads: refused nights change nothing, and the nightly form equals the
+one-pass replay.  The extracts below are made up for the test."""
+
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from tablesync.operators.merge import replay_upserts
+from tablesync.operators.quality import LoadRefused
+from tablesync.plans.incremental import KeyedTable, load_nights
+from tablesync.sinks import table_name
+
+from helpers import bag
+
+SCHEMA = "orderid long, status long, extracted_at long"
+ROWS = [(1, 0, 10), (2, 0, 10), (2, 0, 10), (1, 1, 20), (3, 0, 20), (None, 5, 30), (2, 2, 30), (2, 3, 40)]
+
+
+def new_target():
+    return KeyedTable(table_name("orders_nightly"), tempfile.mkdtemp(prefix="nightly-"), ["orderid"], ["orderid"], 0)
+
+
+def test_a_refused_night_leaves_table_and_watermark(spark):
+    extracts = spark.createDataFrame(ROWS, SCHEMA)
+    target = new_target()
+    assert load_nights(target, extracts.where("extracted_at <= 20")) == [(10, "success"), (20, "success")]
+    before = bag(target.current(spark).collect())
+    with pytest.raises(LoadRefused):
+        target.load_night(extracts.where("extracted_at = 30"))
+    assert target.watermark == 20
+    assert bag(target.current(spark).collect()) == before
+    with pytest.raises(LoadRefused):
+        target.load_night(extracts.where("extracted_at = 30"))
+    assert target.watermark == 20 and bag(target.current(spark).collect()) == before
+
+
+def test_nightly_loads_equal_the_replay_of_their_good_nights(spark):
+    extracts = spark.createDataFrame(ROWS, SCHEMA)
+    target = new_target()
+    results = load_nights(target, extracts)
+    assert results == [(10, "success"), (20, "success"), (30, "failed"), (40, "success")]
+    good = extracts.where("extracted_at != 30")
+    assert bag(target.current(spark).collect()) == bag(replay_upserts(good, ["orderid"]).drop("extracted_at").collect())
+    again = target.load_night(extracts.where(F.col("extracted_at") == 40))
+    assert again == 40
+    assert bag(target.current(spark).collect()) == bag(replay_upserts(good, ["orderid"]).drop("extracted_at").collect())
+
+
+def test_an_empty_extract_is_refused(spark):
+    target = new_target()
+    with pytest.raises(LoadRefused):
+        target.load_night(spark.createDataFrame([], SCHEMA))
