@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.reshape import project_to_layout
+from tablesync.operators.merge import upsert_by_key
+from tablesync.schemas import struct_type
 
 # The derived order-line layout: output column and its type.
 ORDER_LINE_VIEW = (
@@ -30,12 +31,32 @@ def join_lines_to_bom(lines: DataFrame, bom: DataFrame, on: str = "productid") -
     """
     l = lines.select(*LINE_COLUMNS)
     b = bom.select(F.col(on).alias("_bom_key"), *BOM_COLUMNS)
-    joined = l.join(b, l[on] == b["_bom_key"], "inner")
-    return project_to_layout(joined, ORDER_LINE_VIEW, {
+    return to_view_layout(l.join(b, l[on] == b["_bom_key"], "inner"))
+
+
+def view_columns() -> list[Column]:
+    """The derived order-line layout as expressions over joined line and BOM columns.
+
+    Prices are truncated toward zero, the booking date becomes ``yyyy-MM-dd`` text and the
+    retired ``endat`` and ``cda`` columns are typed nulls.
+    """
+    special = {
         "unitprice": F.col("unitprice").cast("bigint"),
         "finalprice": F.col("finalprice").cast("bigint"),
         "bookingdate": F.date_format("bookingdate", "yyyy-MM-dd"),
-    })
+    }
+    cols = []
+    for f in struct_type(ORDER_LINE_VIEW).fields:
+        expr = special.get(f.name)
+        if expr is None:
+            expr = F.col(f.name) if f.name in LINE_COLUMNS + BOM_COLUMNS else F.lit(None)
+        cols.append(expr.cast(f.dataType).alias(f.name))
+    return cols
+
+
+def to_view_layout(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project joined line and BOM columns into the derived order-line layout, plus ``keep``."""
+    return joined.select(*view_columns(), *keep)
 
 
 def filter_by_scalar(df: DataFrame, other: DataFrame, agg: Column, predicate) -> DataFrame:
@@ -65,8 +86,6 @@ def refresh_join_view(view: DataFrame | None, lines: DataFrame, bom: DataFrame,
     join.  Changes made only to a BOM are not picked up.  ``marks`` passes the view's
     (max createdat, max updatedat) when the caller already holds them.
     """
-    from tablesync.operators.merge import upsert_by_key
-
     if view is None:
         return join_lines_to_bom(lines, bom)
     if marks is None:

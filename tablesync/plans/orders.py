@@ -8,16 +8,20 @@ backfill) in one pass; the one-night form of a keyed load is ``plans.incremental
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync import schemas
 from tablesync.functions.times import local_date, ms_to_12h_clock, scale_epoch
 from tablesync.operators.audit import high_water_marks
 from tablesync.operators.filters import changed_or_undated, changed_since, changed_with_status
-from tablesync.operators.joins import join_lines_to_bom, lines_without_bom
+from tablesync.operators.joins import BOM_COLUMNS as VIEW_BOM_COLUMNS
+from tablesync.operators.joins import LINE_COLUMNS as VIEW_LINE_COLUMNS
+from tablesync.operators.joins import ORDER_LINE_VIEW, join_lines_to_bom, lines_without_bom, to_view_layout
+from tablesync.operators.merge import upsert_by_key
+from tablesync.operators.quality import bad_rows_flag, passing_nights
 from tablesync.plans.common import NIGHT, latest_version, nightly_upserts, publish
-from tablesync.session import scratch_dir
+from tablesync.session import checkpoint_root, scratch_dir
 from tablesync.sinks import read_extract, write_extract
 from tablesync.sources.tables import read_table
 
@@ -175,10 +179,6 @@ def version_intervals(extracts: DataFrame, key: str, required: tuple[str, ...])
     (``_until``, null while still current).  The next-night lookup runs over the distinct
     (key, night) pairs only, so a key with many copies does not crowd one task.
     """
-    from pyspark.sql import Window
-
-    from tablesync.operators.quality import bad_rows_flag, passing_nights
-
     bad = bad_rows_flag(extracts, list(required))
     good = passing_nights(extracts, bad, 0).where(~bad)
     nights = good.select(key, NIGHT).distinct()
@@ -212,9 +212,7 @@ def joined_version_intervals(line_versions: DataFrame, bom_versions: DataFrame)
 
 def join_columns(side: str) -> tuple[str, ...]:
     """The columns the derived table takes from the line or from the BOM."""
-    from tablesync.operators.joins import BOM_COLUMNS, LINE_COLUMNS
-
-    return LINE_COLUMNS if side == "line" else BOM_COLUMNS
+    return VIEW_LINE_COLUMNS if side == "line" else VIEW_BOM_COLUMNS
 
 
 def order_line_view_refresh(spark: SparkSession, root: str, lookback: int = VIEW_LOOKBACK_MS) -> DataFrame:
@@ -227,23 +225,12 @@ def order_line_view_refresh(spark: SparkSession, root: str, lookback: int = VIEW
     the Spark driver each night; the view stays distributed and its lineage is cut with reliable
     checkpoints in the session's checkpoint folder.
     """
-    from tablesync.operators.joins import ORDER_LINE_VIEW
-    from tablesync.operators.merge import upsert_by_key
-    from tablesync.session import checkpoint_root
-
     checkpoint_root(spark)
     line_versions = version_intervals(lines(spark, root), "orderlineid", tuple(schemas.REQUIRED["order_lines"]))
     bom_versions = version_intervals(boms(spark, root), "orderbomid", tuple(schemas.REQUIRED["order_boms"]))
     pairs = joined_version_intervals(line_versions, bom_versions)
     layout = schemas.field_names(ORDER_LINE_VIEW)
-    typed = pairs.select(
-        *[F.col(c) for c in ("orderlineid", "orderid", "productid", "createdat", "createdby", "updatedat", "updatedby",
-                             "dealid", "merchantid", "title", "quantity")],
-        F.col("unitprice").cast("bigint").alias("unitprice"), F.col("finalprice").cast("bigint").alias("finalprice"),
-        F.col("status"), F.col("vouchercode"), F.date_format("bookingdate", "yyyy-MM-dd").alias("bookingdate"),
-        F.lit(None).cast("bigint").alias("endat"), F.lit(None).cast("string").alias("cda"),
-        "_from", "_to",
-    ).checkpoint(eager=True)
+    typed = to_view_layout(pairs, keep=("_from", "_to")).checkpoint(eager=True)
     nights = sorted(
         r[0] for r in line_versions.select(NIGHT).union(bom_versions.select(NIGHT)).distinct().collect()
     )
