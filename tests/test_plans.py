@@ -28,3 +28,9 @@ def test_order_loads_run_without_python_workers(spark, sf0001):
     plan = plan_text(orders.current_headers(orders.headers(spark, sf0001)))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "HashAggregate" in plan
+
+
+def test_keyed_replay_pre_aggregates_instead_of_windowing(spark, sf0001):
+    plan = plan_text(orders.current_lines(orders.lines(spark, sf0001)))
+    assert "Window" not in plan
+    assert "partial_max" in plan
