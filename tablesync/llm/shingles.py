@@ -34,8 +34,8 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column and where each text starts, with the end of the last."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """All bytes of a column of strings or bytes and where each text starts, with the end of the last."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets - offsets[0]
