@@ -159,7 +159,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     fits = F.size("vector") == common["width"]
     vectors, queries, top = vectors.where(fits), queries.where(fits), float(np.sqrt(common["top"]))
 
-    sample = np.array([r["vector"] for r in vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).collect()])
+    some = vectors.where(F.pmod(F.xxhash64("id"), F.lit(common["n"])) < SAMPLE) if common["n"] > SAMPLE else vectors
+    sample = np.array([r["vector"] for r in some.orderBy("id").select("vector").collect()])  # about SAMPLE rows at most
     lifted = np.column_stack([sample, np.sqrt(np.maximum(0, top**2 - (sample**2).sum(axis=1)))])
     lists = max(1, min(MOST_LISTS, -(-common["n"] // LIST_SIZE), len(sample)))
     centroids = fit_centroids(lifted, lists)
