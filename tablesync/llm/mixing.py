@@ -33,6 +33,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def row_hash() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
     """Per source: its words and its target, from one row (source, source_size) per source.
 
@@ -123,13 +127,13 @@ def balanced_copies(rows: DataFrame, seed: int = 0, block: int = BLOCK) -> DataF
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken.
+    """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken, row_hash.
 
     ``size`` counts words (null text: 0), ``taken`` is ``size * copies``.  A null source is a
     source of its own, last in the order of names.  Repeated rows are documents of their own,
     other columns are ignored, an empty table gives an empty result, and reruns agree.
     """
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("_draw")), "sizes")
+    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_hash().alias("_draw")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     targets = targets.withColumnRenamed("source", "_source")
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -139,7 +143,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         .withColumn("chance", F.greatest(times - F.col("_whole"), F.lit(0.0)))
     )
     copies = (F.col("_whole") + F.col("chance")).cast("long")
-    return balanced_copies(wanted, seed).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    taken = F.col("size") * copies
+    return balanced_copies(wanted, seed).select(
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken.alias("taken"), F.col("_draw").alias("row_hash"),
+    )
+
+
+def apply_mix(docs: DataFrame, **how) -> DataFrame:
+    """``docs`` as the mix takes them: each row not at all, once or more often, with all its columns."""
+    copies = mix_sources(docs, **how).groupBy("row_hash").agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
+    rows = docs.withColumn("row_hash", row_hash()).dropDuplicates(["row_hash"]).join(copies, "row_hash")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
