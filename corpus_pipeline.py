@@ -18,15 +18,15 @@ from tablesync.llm.staging import read_documents, saved
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half; the scores are learned from the labels in ``sf_dir``."""
     model = toxicity.fit_toxicity(toxicity.labelled_documents(read_documents(spark, sf_dir), spark, sf_dir))
-    return model.score(docs.withColumn("_text", F.col("text"))).where("score < 0.5").withColumnRenamed("_text", "text").select(docs.columns)
+    return model.score(docs.select(F.struct("*").alias("row"), "text")).where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class, that with the smallest doc_id; repeated rows count once."""
     unnamed = F.pmod(F.xxhash64("text"), F.lit(2**61)) + 2**62  # stands in for a null doc_id
-    keyed = docs.withColumns({"_key": F.coalesce("doc_id", unnamed), "_text": F.xxhash64("text")})
-    first = neardup.near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("class_id").alias("_key")).distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "_text"]).select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), "text", F.coalesce("doc_id", unnamed).alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    first = neardup.near_duplicate_classes(keyed).select(F.col("class_id").alias("doc_id")).distinct()
+    return keyed.drop("text").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,8 +152,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 def apply_mix(docs: DataFrame, **how) -> DataFrame:
     """``docs`` as the mix takes them: each row not at all, once or more often, with all its columns."""
     copies = mix_sources(docs, **how).groupBy("row_hash").agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
-    rows = docs.withColumn("row_hash", row_hash()).dropDuplicates(["row_hash"]).join(copies, "row_hash")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), row_hash().alias("row_hash")).dropDuplicates(["row_hash"]).join(copies, "row_hash")
+    return rows.select(F.explode(F.array_repeat("row", F.col("_copies"))).alias("row")).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
