@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.shingles import Words, find_words, mix, slices
-from tablesync.llm.staging import read_documents
+from tablesync.llm.staging import read_documents, saved
 
 #: Cells for words and for pairs, as powers of two.
 WORD_BITS, PAIR_BITS = 18, 20
+#: Cells that travel together.
+BLOCK = 1 << 12
 #: Weight of the pair against the single word, and counts added to every word.
 PAIR_WEIGHT, ADDED = 0.6, 0.5
 
@@ -36,39 +38,42 @@ def cells(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, before, pair.astype(np.int64)
 
 
+def add_blocks(blocks: pa.Table) -> pa.Table:
+    """Sum of the counts that all tasks have for one block of cells."""
+    total = sum(np.frombuffer(counts.as_py(), np.int32).astype(np.int64) for counts in blocks.column("counts"))
+    return blocks.slice(0, 1).select(["target", "kind", "block"]).append_column("counts", pa.array([total.tobytes()], pa.binary()))
+
+
 def count_cells(docs: DataFrame) -> dict[bool, list[np.ndarray]]:
     """For target and background: how often each word, each word before another, and each pair occurs.
 
-    Tasks count their own texts; the counts of a cell are added up in Spark, and the driver gets
-    one row per cell that is used.
+    Tasks count their own texts and hand on blocks of cells, which Spark adds up; the driver gets
+    the sums, whose size depends on the number of cells only.
     """
-    sizes = [1 << WORD_BITS, (1 << WORD_BITS) + 1, 1 << PAIR_BITS]
+    sizes = [1 << WORD_BITS, (1 << WORD_BITS) + BLOCK, 1 << PAIR_BITS]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {side: [np.zeros(n, np.int64) for n in sizes] for side in (False, True)}
+        held = {side: [np.zeros(n, np.int32) for n in sizes] for side in (False, True)}
         for batch in batches:
             for part in slices(batch, "text"):
                 words = find_words(part.column("text"))
-                side = part.column("target").to_numpy(zero_copy_only=False)[words.row].astype(bool)
-                for total_by_side in (True, False):
-                    for total, found in zip(held[total_by_side], cells(words)):
-                        total += np.bincount(found[side == total_by_side], minlength=len(total))
+                learned = part.column("target").to_numpy(zero_copy_only=False).astype(bool)[words.row]
+                for side, totals in held.items():
+                    for total, found in zip(totals, cells(words)):
+                        np.add.at(total, found[learned == side], 1)
         for side, totals in held.items():
             for kind, total in enumerate(totals):
-                used = np.flatnonzero(total)
+                used = [(k, block.tobytes()) for k, block in enumerate(total.reshape(-1, BLOCK)) if block.any()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(used), side)), pa.array(np.full(len(used), kind, np.int32)), pa.array(used.astype(np.int32)), pa.array(total[used])],
-                    names=["target", "kind", "cell", "n"],
+                    [pa.array([side] * len(used), pa.bool_()), pa.array([kind] * len(used), pa.int32()), pa.array([k for k, _ in used], pa.int32()), pa.array([b for _, b in used], pa.binary())],
+                    names=["target", "kind", "block", "counts"],
                 )
 
-    counted = docs.select("text", "target").mapInArrow(count, "target boolean, kind int, cell int, n long")
-    rows = counted.groupBy("target", "kind", "cell").agg(F.sum("n").alias("n")).toArrow()
-    target, kind, cell, n = (rows.column(c).to_numpy() for c in rows.column_names)
+    schema = "target boolean, kind int, block int, counts binary"
+    counted = docs.select("text", "target").mapInArrow(count, schema).groupBy("target", "kind", "block").applyInArrow(add_blocks, schema)
     out = {side: [np.zeros(size, np.int64) for size in sizes] for side in (False, True)}
-    for side in (False, True):
-        for k, total in enumerate(out[side]):
-            here = (target == side) & (kind == k)
-            total[cell[here]] = n[here]
+    for row in counted.toArrow().to_pylist():
+        out[row["target"]][row["kind"]][row["block"] * BLOCK :][:BLOCK] = np.frombuffer(row["counts"], np.int64)
     return out
 
 
@@ -94,7 +99,7 @@ def cross_entropy_difference(docs: DataFrame) -> DataFrame:
     unseen.  The losses are means per word; a text without words has no losses and a difference of 0.  A
     null ``target`` is background.  An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    docs = saved(docs.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target")), "marked")
     counts = count_cells(docs)
     vocabulary = max(1, int(((counts[True][0] + counts[False][0]) > 0).sum()))
     model = docs.sparkSession.sparkContext.broadcast({side: [c.astype(np.float32) for c in found] for side, found in counts.items()})
@@ -124,4 +129,5 @@ def cross_entropy_difference(docs: DataFrame) -> DataFrame:
 def relevant_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much each document reads like the ones labelled as good."""
     good = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    return cross_entropy_difference(read_documents(spark, root).join(good, "doc_id", "left"))
+    # labels grow with the documents, so they are never broadcast
+    return cross_entropy_difference(read_documents(spark, root).join(good.hint("merge"), "doc_id", "left"))
