@@ -138,14 +138,24 @@ def fit_group_weights(toxic: list[str], plain: list[str]) -> tuple[np.ndarray, f
     """Weight of each group of three and the bias of a kernel machine that tells toxic words."""
     marks = toxic[: LANDMARKS * 3 // 4] + plain[: LANDMARKS // 4]
     row, code, weight = features(marks)
-    dense = np.zeros((len(marks), CLASSES**3), np.float32)
-    np.add.at(dense, (row, code), weight)
-    root = np.linalg.cholesky(against(dense, (row, code, weight), len(marks)) + 1e-3 * np.eye(len(marks)))
+    used, column = np.unique(code, return_inverse=True)  # only groups that landmarks hold matter
+    dense = np.zeros((len(marks), len(used) + 1), np.float32)
+    np.add.at(dense, (row, column), weight)
+    of = np.full(CLASSES**3, len(used))
+    of[used] = np.arange(len(used))
+
+    def seen(words: list[str]) -> np.ndarray:
+        row, code, weight = features(words)
+        return against(dense, (row, of[code], weight), len(words))
+
+    root = np.linalg.cholesky(seen(marks) + 1e-3 * np.eye(len(marks)))
     words = toxic + plain
-    seen = np.linalg.solve(root, against(dense, features(words), len(words)).T).T
     y = np.repeat([1.0, -1.0], [len(toxic), len(plain)])
-    w, bias = support_vectors(seen, y, np.where(y > 0, TOXIC_COST / len(toxic), PLAIN_COST / max(1, len(plain))))
-    return (np.linalg.solve(root.T, w) @ dense).astype(np.float32), bias
+    cost = np.where(y > 0, TOXIC_COST / len(toxic), PLAIN_COST / max(1, len(plain)))
+    w, bias = support_vectors(np.linalg.solve(root, seen(words).T).T, y, cost)
+    table = np.zeros(CLASSES**3, np.float32)
+    table[used] = (np.linalg.solve(root.T, w).astype(np.float32) @ dense)[:-1]
+    return table, bias
 
 
 def strongest_word(letters: Letters, table: np.ndarray, bias: float, rows: int) -> np.ndarray:
