@@ -41,6 +41,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def pack(texts: pa.Array) -> pa.Array:
+    """Each text compressed on its own, after its length: half of what shuffles make of plain texts."""
+    data, starts = text_bytes(texts)
+    codec = pa.Codec("zstd", 3)
+    return pa.array([int(b - a).to_bytes(8, "little") + codec.compress(data[a:b].tobytes(), asbytes=True) for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+
+
+def unpack(packed: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd")
+    plain = [codec.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in packed.to_pylist()]
+    return pa.array(plain, pa.large_binary())
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose texts have about ``limit`` bytes together."""
     _, starts = text_bytes(batch.column(column))
