@@ -64,12 +64,12 @@ def report_day(extracted_at_s: Column, lag_days: int = 1) -> Column:
 
 
 def report_periods(day: Column, lag_days: int = 1) -> tuple[Column, Column, Column]:
-    """The lagged ``yyyyMMdd`` day and the current and previous ``yyyyMM`` months of a run date."""
+    """The lagged ``yyyyMMdd`` day, and the current and previous ``yyyyMM`` months of the run date itself."""
     lagged = F.date_sub(day, lag_days)
     return (
         F.date_format(lagged, "yyyyMMdd"),
-        F.date_format(lagged, "yyyyMM"),
-        F.date_format(F.add_months(lagged, -1), "yyyyMM"),
+        F.date_format(day, "yyyyMM"),
+        F.date_format(F.add_months(day, -1), "yyyyMM"),
     )
 
 

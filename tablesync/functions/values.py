@@ -3,17 +3,18 @@
 Documents arrive from document stores and vendor APIs with values in several spellings: extended
 JSON wrappers (``{"$oid": "a1"}``, ``{"$numberLong": "9"}``), whole numbers written as ``7.0``,
 and numbers written as text.  ``conform`` parses a JSON text column against a declared schema,
-reading every leaf as its raw text first and converting it with explicit rules, so that a value
-that does not fit is reported instead of silently nulled.  Everything stays in the JVM: the
+reading every leaf's raw text and JSON type first and converting it with explicit rules, so that a
+value that does not fit is reported instead of silently nulled.  Everything stays in the JVM: the
 conversions are plain Spark SQL expressions and higher-order functions.
 
 Conversion rules:
 
 * bigint: an integer, a whole-valued number such as ``7.0`` or ``1e3``, or the text of an integer;
 * double: any number or numeric text;
-* string: any scalar as its text; ``{"$oid": x}`` becomes ``x``;
-* boolean: only ``true`` or ``false``;
+* string: any scalar as its text; ``{"$oid": x}`` becomes ``x``, ``{"$numberLong": "n"}`` ``n``;
+* boolean: only ``true`` or ``false``, not their text;
 * ``{"$numberLong": "n"}`` stands for ``n`` wherever a number is expected;
+* structs and arrays: only an object or an array;
 * unknown fields are dropped and missing ones are null.
 """
 
@@ -47,23 +48,13 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def unwrap_extended(raw: Column) -> Column:
-    """Replace an extended-JSON wrapper with the value it carries, leaving other text alone."""
-    wrapped = F.coalesce(
-        F.get_json_object(raw, "$['$oid']"),
-        F.get_json_object(raw, "$['$numberLong']"),
-    )
-    return F.when(raw.startswith("{") & wrapped.isNotNull(), wrapped).otherwise(raw)
-
-
 def _long_of(u: Column) -> Column:
     whole = F.regexp_extract(u, r"^(-?[0-9]+)(\.0*)?$", 1)
-    as_double = u.try_cast("double")
+    exact = u.try_cast("decimal(38,18)")
     return (
         F.when(whole != "", whole.try_cast("bigint"))
         .when(
-            u.rlike(EXPONENT_TEXT) & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.0e18)),
-            as_double.cast("bigint"),
+            u.rlike(EXPONENT_TEXT) & (exact == F.floor(exact)), exact.try_cast("bigint"),
         )
     )
 
@@ -74,24 +65,13 @@ def to_long(raw: Column) -> Column:
     return F.when(raw.startswith("{"), _long_of(wrapped)).otherwise(_long_of(raw))
 
 
-def to_double(raw: Column) -> Column:
-    u = unwrap_extended(raw)
-    return F.when(u.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), u.try_cast("double"))
-
-
-def to_boolean(raw: Column) -> Column:
-    return F.when(raw == "true", F.lit(True)).when(raw == "false", F.lit(False))
-
-
-def to_text(raw: Column) -> Column:
-    return unwrap_extended(raw)
+def _wrapped(raw: Column, *names: str) -> Column:
+    """The value inside an extended-JSON wrapper such as ``{"$oid": x}``."""
+    return F.coalesce(*[F.get_json_object(raw, f"$['{n}']") for n in names])
 
 
-def _is_container(raw: Column) -> Column:
-    """An array, or an object other than an ``$oid`` wrapper: neither is a scalar."""
-    is_array = raw.startswith("[") & F.json_array_length(raw).isNotNull()
-    is_object = raw.startswith("{") & is_json_object(raw) & F.get_json_object(raw, "$['$oid']").isNull()
-    return is_array | is_object
+def _double_of(u: Column) -> Column:
+    return F.when(u.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), u.try_cast("double"))
 
 
 @dataclass
@@ -102,19 +82,19 @@ class Conformed:
     errors: Column
 
 
-def _convert_leaf(raw: Column, dtype: DataType) -> tuple[Column, Column]:
-    """(value, bad) for one raw JSON text leaf."""
+def _convert_leaf(raw: Column, kind: Column, dtype: DataType) -> tuple[Column, Column]:
+    """(value, bad) for one leaf: its raw text, and its JSON type as ``schema_of_variant`` names it."""
+    is_text, is_object = kind == "STRING", kind.startswith("OBJECT")
     if isinstance(dtype, LongType):
-        value = to_long(raw)
+        value = F.when(is_text, F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))).otherwise(to_long(raw))
     elif isinstance(dtype, DoubleType):
-        value = to_double(raw)
+        value = _double_of(F.when(is_object, _wrapped(raw, "$numberLong")).otherwise(raw))
     elif isinstance(dtype, BooleanType):
-        value = to_boolean(raw)
+        value = F.when(kind == "BOOLEAN", raw == "true")
     elif isinstance(dtype, DateType):
-        value = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).cast("date")
+        value = F.when(is_text, F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).cast("date"))
     elif isinstance(dtype, StringType):
-        container = raw.isNotNull() & _is_container(raw)
-        return F.when(~container, to_text(raw)), container
+        value = F.when(is_object, _wrapped(raw, "$oid", "$numberLong")).when(~kind.startswith("ARRAY"), raw)
     else:
         raise TypeError(f"no conversion for {dtype.simpleString()}")
     return value, raw.isNotNull() & value.isNull()
@@ -129,30 +109,35 @@ def text_schema(dtype: DataType) -> str:
     return "string"
 
 
-def _convert_parsed(parsed: Column, dtype: DataType, path: str) -> tuple[Column, list[tuple[str, Column]]]:
-    """Convert a value already parsed with ``text_schema``: (value, [(path, bad flag), ...])."""
+def _convert_parsed(parsed: Column, typed: Column, dtype: DataType, path: str) -> tuple[Column, list[tuple[str, Column]]]:
+    """Convert a value read twice, with ``text_schema`` and as a variant that knows its JSON types:
+    (value, [(path, bad flag), ...]).  A struct or an array must be one in the document, too."""
+    kind = F.schema_of_variant(typed)
+    present = F.coalesce(kind != "VOID", F.lit(False))
     if isinstance(dtype, StructType):
-        fields, checks = [], []
+        fields, checks = [], [(path, present & ~kind.startswith("OBJECT"))]
         for f in dtype.fields:
-            v, c = _convert_parsed(parsed.getField(f.name), f.dataType, f"{path}.{f.name}".lstrip("."))
+            inner = F.try_variant_get(typed, f"$['{f.name}']", "variant")
+            v, c = _convert_parsed(parsed.getField(f.name), inner, f.dataType, f"{path}.{f.name}".lstrip("."))
             fields.append(v.alias(f.name))
             checks.extend(c)
         return F.when(parsed.isNotNull(), F.struct(*fields)), checks
     if isinstance(dtype, ArrayType):
         elem = dtype.elementType
 
-        def one(x: Column) -> Column:
-            v, c = _convert_parsed(x, elem, f"{path}[]")
+        def one(x: Column, t: Column) -> Column:
+            v, c = _convert_parsed(x, t, elem, f"{path}[]")
             flag = F.lit(False)
             for _, b in c:
                 flag = flag | F.coalesce(b, F.lit(False))
             return F.struct(v.alias("v"), flag.alias("bad"))
 
-        converted = F.transform(parsed, one)
-        value = F.transform(converted, lambda e: e.getField("v"))
+        of_type = F.array().cast(f"array<{text_schema(elem)}>")
+        converted = F.zip_with(F.coalesce(parsed, of_type), F.try_variant_get(typed, "$", "array<variant>"), one)
+        value = F.when(parsed.isNotNull(), F.transform(converted, lambda e: e.getField("v")))
         bad = F.coalesce(F.exists(converted, lambda e: e.getField("bad")), F.lit(False))
-        return value, [(path, bad)]
-    v, b = _convert_leaf(parsed, dtype)
+        return value, [(path, bad | (present & ~kind.startswith("ARRAY")))]
+    v, b = _convert_leaf(parsed, kind, dtype)
     return v, [(path, b)]
 
 
@@ -160,8 +145,8 @@ def conform_frame(df: DataFrame, text_col: str, schema: str | StructType, keep:
                   errors_col: str = "_errors") -> DataFrame:
     """Parse a JSON text column against a declared schema, one column per top-level field.
 
-    The text is parsed once, with every leaf read as raw text; conversions then run over those
-    parsed columns in a second projection, so no expression re-parses the document.  The
+    The text is parsed twice, for the raw text of every leaf and for its JSON type; conversions
+    then run over those parsed columns in a second projection, so none re-parses the document.  The
     ``errors_col`` array names every field whose value did not convert, ``$`` when the text is
     not a JSON object.  Unknown fields are dropped and missing ones are null.
     """
@@ -169,11 +154,13 @@ def conform_frame(df: DataFrame, text_col: str, schema: str | StructType, keep:
     parsed = df.select(
         *keep,
         F.from_json(F.col(text_col), text_schema(dtype)).alias("_parsed"),
+        F.try_parse_json(text_col).alias("_typed"),
         is_json_object(F.col(text_col)).alias("_is_object"),
     )
     cols, checks = [], []
     for f in dtype.fields:
-        v, c = _convert_parsed(F.col("_parsed").getField(f.name), f.dataType, f.name)
+        typed = F.try_variant_get("_typed", f"$['{f.name}']", "variant")
+        v, c = _convert_parsed(F.col("_parsed").getField(f.name), typed, f.dataType, f.name)
         cols.append(v.alias(f.name))
         checks.extend(c)
     errors = F.array_compact(F.array(
@@ -184,14 +171,16 @@ def conform_frame(df: DataFrame, text_col: str, schema: str | StructType, keep:
 
 
 def conform(text: Column, schema: str | StructType) -> Conformed:
-    """Column form of ``conform_frame`` for small nested values (one parse, then conversion)."""
+    """Column form of ``conform_frame`` for nested values; the text is parsed once for all fields."""
     dtype = struct_type(schema) if isinstance(schema, str) else schema
-    parsed = F.from_json(text, text_schema(dtype))
-    value, checks = _convert_parsed(parsed, dtype, "")
-    errors = F.array_compact(F.array(*[F.when(b, F.lit(p or "$")) for p, b in checks]))
-    return Conformed(F.when(is_json_object(text), value), errors)
 
+    def convert(read: Column) -> Column:
+        value, checks = _convert_parsed(read["parsed"], read["typed"], dtype, "")
+        errors = F.array_compact(F.array(*[F.when(b, F.lit(p or "$")) for p, b in checks]))
+        return F.struct(F.when(read["is_object"], value).alias("value"), errors.alias("errors"))
 
-def empty_to_null(col: Column) -> Column:
-    """An empty string becomes null, so that the field can load as a number."""
-    return F.nullif(col, F.lit(""))
+    parsed = F.struct(
+        F.from_json(text, text_schema(dtype)).alias("parsed"), F.try_parse_json(text).alias("typed"), is_json_object(text).alias("is_object"),
+    )
+    both = F.transform(F.array(parsed), convert)[0]
+    return Conformed(both["value"], both["errors"])

@@ -77,6 +77,15 @@ def lines_without_bom(lines: DataFrame, bom: DataFrame, keys: Sequence[str] = ("
     return unmatched.select(*keys)
 
 
+def changed_after(created: int | None, updated: int | None, lookback: int) -> Column:
+    """Lines past either bookmark, less the look-back; a missing bookmark selects none."""
+    past = F.lit(False)
+    for column, mark in (("createdat", created), ("updatedat", updated)):
+        if mark is not None:
+            past = past | (F.col(column) >= F.lit(mark - lookback))
+    return F.coalesce(past, F.lit(False))
+
+
 def refresh_join_view(view: DataFrame | None, lines: DataFrame, bom: DataFrame, lookback: int = 100,
                       marks: tuple[int | None, int | None] | None = None) -> DataFrame:
     """One incremental refresh of the derived order-line table.
@@ -92,13 +101,8 @@ def refresh_join_view(view: DataFrame | None, lines: DataFrame, bom: DataFrame,
         row = view.agg(F.max("createdat").alias("c"), F.max("updatedat").alias("u")).first()
         marks = (row["c"], row["u"])
     c, u = marks
-    if c is None and u is None:
+    if c is None and u is None and view.isEmpty():
         changed = lines
     else:
-        pred = F.lit(False)
-        if c is not None:
-            pred = pred | (F.col("createdat") >= F.lit(c - lookback))
-        if u is not None:
-            pred = pred | (F.col("updatedat") >= F.lit(u - lookback))
-        changed = lines.where(F.coalesce(pred, F.lit(False)))
+        changed = lines.where(changed_after(c, u, lookback))
     return upsert_by_key(view, join_lines_to_bom(changed, bom), ["orderlineid"])

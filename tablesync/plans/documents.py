@@ -26,7 +26,7 @@ from tablesync.operators.quality import night_budget, passing_nights
 from tablesync.operators.reshape import flatten_repeated
 from tablesync.plans.common import NIGHT, publish
 from tablesync.session import scratch_dir
-from tablesync.sinks import read_days, replace_days, replace_table
+from tablesync.sinks import load_days, replace_table
 from tablesync.sources.tables import read_collection
 
 # Error budgets of the document loaders: bad documents a night may skip before it fails.
@@ -290,8 +290,7 @@ def conversion_report_load(spark: SparkSession, root: str) -> DataFrame:
     shard; a day may skip up to 50 bad rows and fails above that."""
     rows = flatten_conversions(read_collection(spark, root, "conversion"))
     good = passing_nights(rows, F.col("_bad"), REPORT_ROW_BUDGET, night="dt").where(~F.col("_bad")).drop("_bad")
-    path = replace_days(good, scratch_dir(spark, "conversions") + "/conversions", "dt")
-    return read_days(spark, path).select(*[n for _, _, n in CONVERSION_COLUMNS], "dt")
+    return load_days(good, scratch_dir(spark, "conversions") + "/conversions", "dt").select(*[n for _, _, n in CONVERSION_COLUMNS], "dt")
 
 
 def unnest_affiliates(docs: DataFrame) -> DataFrame:
@@ -310,8 +309,7 @@ def unnest_affiliates(docs: DataFrame) -> DataFrame:
 def affiliate_report_load(spark: SparkSession, root: str) -> DataFrame:
     """Weekly affiliate directory load, stored in the shard of its report day."""
     rows = unnest_affiliates(read_collection(spark, root, "affiliate"))
-    path = replace_days(rows, scratch_dir(spark, "affiliates") + "/affiliates", "dt")
-    return read_days(spark, path).select("affiliate_id", "company", "status", "city", "dt")
+    return load_days(rows, scratch_dir(spark, "affiliates") + "/affiliates", "dt").select("affiliate_id", "company", "status", "city", "dt")
 
 
 # --- error budgets ------------------------------------------------------------------------------

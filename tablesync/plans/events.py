@@ -11,7 +11,7 @@ from tablesync.functions.jsonkeys import normalised_keys, parse_properties, prop
 from tablesync.operators.quality import passing_nights
 from tablesync.operators.reshape import decode_event_variants
 from tablesync.session import scratch_dir
-from tablesync.sinks import read_days, replace_days
+from tablesync.sinks import load_days
 from tablesync.sources.tables import read_table
 
 # Properties kept from each product-analytics event, by normalised key, with their types.
@@ -45,7 +45,11 @@ def normalise_app_events(raw: DataFrame) -> DataFrame:
 
 def clean_app_events(raw: DataFrame, budget: int = APP_EVENT_LINE_BUDGET) -> DataFrame:
     """Normalised events of the days within the unparseable-line budget, bad lines skipped."""
-    rows = normalise_app_events(raw)
+    return days_within_budget(normalise_app_events(raw), budget)
+
+
+def days_within_budget(rows: DataFrame, budget: int = APP_EVENT_LINE_BUDGET) -> DataFrame:
+    """Good rows of the days with at most ``budget`` bad ones, from ``normalise_app_events``."""
     return passing_nights(rows, F.col("_bad"), budget, night="dt").where(~F.col("_bad")).drop("_bad")
 
 
@@ -58,8 +62,7 @@ def app_event_daily_load(spark: SparkSession, root: str, as_of: dt.date | None =
     raw = read_table(spark, root, "app_events")
     if as_of is not None:
         raw = raw.where(F.col("drop_date") == F.lit(as_of - dt.timedelta(days=FEED_LAG_DAYS)))
-    path = replace_days(clean_app_events(raw), scratch_dir(spark, "app_events") + "/app_events", "dt")
-    return read_days(spark, path).select(*APP_EVENT_COLUMNS)
+    return load_days(clean_app_events(raw), scratch_dir(spark, "app_events") + "/app_events", "dt").select(*APP_EVENT_COLUMNS)
 
 
 # --- e-mail vendor events -----------------------------------------------------------------------
@@ -111,5 +114,4 @@ def mail_event_decode_load(spark: SparkSession, root: str) -> DataFrame:
     """Decode the staged e-mail events (read once, not once per code) and replace each
     ``file_date`` shard, so a rerun does not duplicate a day."""
     decoded = decode_mail_events(read_table(spark, root, "mail_events"))
-    path = replace_days(decoded, scratch_dir(spark, "mail_events") + "/mail_events", "file_date")
-    return read_days(spark, path).select(*MAIL_EVENT_COLUMNS)
+    return load_days(decoded, scratch_dir(spark, "mail_events") + "/mail_events", "file_date").select(*MAIL_EVENT_COLUMNS)

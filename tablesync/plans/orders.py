@@ -17,7 +17,7 @@ from tablesync.operators.audit import high_water_marks
 from tablesync.operators.filters import changed_or_undated, changed_since, changed_with_status
 from tablesync.operators.joins import BOM_COLUMNS as VIEW_BOM_COLUMNS
 from tablesync.operators.joins import LINE_COLUMNS as VIEW_LINE_COLUMNS
-from tablesync.operators.joins import ORDER_LINE_VIEW, join_lines_to_bom, lines_without_bom, to_view_layout
+from tablesync.operators.joins import ORDER_LINE_VIEW, changed_after, join_lines_to_bom, lines_without_bom, to_view_layout
 from tablesync.operators.merge import upsert_by_key
 from tablesync.operators.quality import bad_rows_flag, passing_nights
 from tablesync.plans.common import NIGHT, latest_version, nightly_upserts, publish
@@ -239,13 +239,8 @@ def order_line_view_refresh(spark: SparkSession, root: str, lookback: int = VIEW
         n = F.lit(night)
         current = typed.where((F.col("_from") <= n) & (F.col("_to").isNull() | (F.col("_to") > n))).select(*layout)
         c, u = marks
-        if view is not None and (c is not None or u is not None):
-            pred = F.lit(False)
-            if c is not None:
-                pred = pred | (F.col("createdat") >= F.lit(c - lookback))
-            if u is not None:
-                pred = pred | (F.col("updatedat") >= F.lit(u - lookback))
-            current = current.where(F.coalesce(pred, F.lit(False)))
+        if view is not None:
+            current = current.where(changed_after(c, u, lookback))
         refreshed = current if view is None else upsert_by_key(view, current, ["orderlineid"])
         refreshed = refreshed.checkpoint(eager=True) if (i + 1) % LINEAGE_CUT_EVERY == 0 else refreshed.persist()
         row = refreshed.agg(F.max("createdat").alias("c"), F.max("updatedat").alias("u"), F.count(F.lit(1)).alias("n")).first()

@@ -61,16 +61,16 @@ def replace_days(df: DataFrame, path: str, day_col: str) -> str:
     A day with no rows in ``df`` is left as it was: a rerun that must empty a day passes its
     rows through ``publish_table`` instead.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(day_col).parquet(path)
     return path
 
 
+def load_days(df: DataFrame, path: str, day_col: str) -> DataFrame:
+    """``replace_days``, then the whole sharded table; also when no day has rows yet."""
+    return df.sparkSession.read.schema(df.schema).parquet(replace_days(df, path, day_col))
+
+
 def read_days(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a day-sharded table, with its shard column."""
     reader = spark.read.schema(schema) if schema else spark.read
@@ -122,6 +122,6 @@ def table_name(prefix: str) -> str:
 
 
 __all__ = [
-    "append_table", "publish_table", "read_days", "read_extract", "read_published", "replace_days",
+    "append_table", "load_days", "publish_table", "read_days", "read_extract", "read_published", "replace_days",
     "replace_table", "table_name", "write_extract",
 ]

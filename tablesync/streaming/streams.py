@@ -45,18 +45,13 @@ def stream_shards(stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
     """Transform each micro-batch and write it to the shard of its ``shard_col``.
 
     Each batch owns the (shard, batch) partitions it writes, and a replayed batch overwrites
-    them with the same rows, so the table holds every input row exactly once.
+    them with the same rows, so the table holds every input row exactly once.  A check over a
+    whole shard, such as an error budget, belongs after ``read_shards``: a batch sees only its part.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         out = transform(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.write.mode("overwrite").partitionBy(shard_col, BATCH_COL).parquet(sink)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(shard_col, BATCH_COL).parquet(sink)
 
     return _start(stream, write, checkpoint, name)
 

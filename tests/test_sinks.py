@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tablesync.sinks import publish_table, read_days, read_extract, replace_days, table_name, write_extract
+from tablesync.sinks import load_days, publish_table, read_days, read_extract, replace_days, table_name, write_extract
 
 from helpers import bag
 
@@ -33,3 +33,9 @@ def test_publish_reads_its_own_target(spark):
     current = spark.table(table)
     publish_table(current.withColumn("k", F.col("k") * 10), table, root)
     assert bag(spark.table(table).collect()) == bag([(10,), (20,)])
+
+
+def test_a_load_without_rows_reads_back_empty(spark):
+    path = tempfile.mkdtemp(prefix="no-days-") + "/t"
+    none = spark.createDataFrame([], "v long, dt string")
+    assert load_days(none, path, "dt").collect() == []

@@ -48,3 +48,18 @@ def test_quarantine_reasons_in_order(spark):
     out = read_documents(docs, "customerId string, createdAt bigint", required="customerId")
     reasons = [r["_reason"] for r in out.orderBy(F.monotonically_increasing_id()).collect()]
     assert reasons == ["not_json", "missing_required", "missing_required", "bad_value", None]
+
+
+def test_json_types_decide(spark):
+    """Each value is right for a field of another type only."""
+    bad = [{"ok": "true"}, {"n": "7.0"}, {"sub": "1990"}, {"tags": "x"}, {"items": {"b": 1}}, {"items": ["x"]}, {"id": ["a"]}]
+    rows = run(spark, [json.dumps(d) for d in bad])
+    assert [r["_errors"] for r in rows] == [["ok"], ["n"], ["sub"], ["tags"], ["items"], ["items"], ["id"]]
+    good = run(spark, [json.dumps(d) for d in ({"id": "[1]"}, {"id": {"$numberLong": "5"}}, {"id": '{"$oid": "z"}'}, {"id": True}, {"sub": None, "items": None})])
+    assert [r["id"] for r in good] == ["[1]", "5", '{"$oid": "z"}', "true", None]
+    assert all(r["_errors"] == [] for r in good)
+
+
+def test_whole_numbers_up_to_the_greatest_bigint(spark):
+    rows = run(spark, ['{"n": 9.1e18}', '{"n": 9.3e18}', '{"n": 1.5e0}', '{"n": -2E3}'])
+    assert [(r["n"], r["_errors"]) for r in rows] == [(9_100_000_000_000_000_000, []), (None, ["n"]), (None, ["n"]), (-2000, [])]
