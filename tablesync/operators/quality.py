@@ -73,3 +73,22 @@ def replica_health(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFram
     return out.withColumn(
         "health", F.when(F.col("source_count") <= F.col("replica_count"), F.lit("GOOD")).otherwise(F.lit("BAD"))
     )
+
+
+def table_drift(table: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between a maintained table and its full rebuild, repeats counted.
+
+    ``drift`` is ``missing`` when only the rebuild has the key, ``extra`` when only the table has
+    it, else ``changed``.  Both sides are counted by whole row before they meet, so one shuffle
+    of distinct rows compares them.
+    """
+    columns = rebuilt.columns
+    sides = table.select(*columns, F.lit(1).alias("_view"), F.lit(0).alias("_new")).unionByName(
+        rebuilt.select(*columns, F.lit(0).alias("_view"), F.lit(1).alias("_new"))
+    )
+    rows = sides.groupBy(*columns).agg(F.sum("_view").alias("_view"), F.sum("_new").alias("_new"))
+    keys = rows.groupBy(key).agg(
+        F.sum("_view").alias("view_rows"), F.sum("_new").alias("rebuilt_rows"), F.bool_or(F.col("_view") != F.col("_new")).alias("_differs"),
+    )
+    drift = F.when(F.col("view_rows") == 0, "missing").when(F.col("rebuilt_rows") == 0, "extra").otherwise("changed")
+    return keys.where("_differs").select(key, drift.alias("drift"), "view_rows", "rebuilt_rows")

@@ -19,7 +19,7 @@ from tablesync.operators.joins import BOM_COLUMNS as VIEW_BOM_COLUMNS
 from tablesync.operators.joins import LINE_COLUMNS as VIEW_LINE_COLUMNS
 from tablesync.operators.joins import ORDER_LINE_VIEW, changed_after, join_lines_to_bom, lines_without_bom, to_view_layout
 from tablesync.operators.merge import upsert_by_key
-from tablesync.operators.quality import bad_rows_flag, passing_nights
+from tablesync.operators.quality import bad_rows_flag, passing_nights, table_drift
 from tablesync.plans.common import NIGHT, latest_version, nightly_upserts, publish
 from tablesync.session import checkpoint_root, scratch_dir
 from tablesync.sinks import read_extract, write_extract
@@ -250,3 +250,8 @@ def order_line_view_refresh(spark: SparkSession, root: str, lookback: int = VIEW
         view = refreshed if row["n"] else None
     result = view if view is not None else typed.select(*layout).limit(0)
     return publish(result, "order_line_view")
+
+
+def order_line_view_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines on which the incrementally refreshed order-line table differs from a full rebuild."""
+    return table_drift(order_line_view_refresh(spark, root), order_line_view_build(spark, root), "orderlineid")
