@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.shingles import mix, powers, slices, text_bytes
+from tablesync.llm.shingles import mix, powers, slices, sliding_least, text_bytes
 from tablesync.llm.staging import read_documents, saved
 from tablesync.llm.suffixes import common_prefixes, suffix_array
 
@@ -30,16 +30,6 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 KEY = ["doc", "mark"]
 
 
-def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of each ``width`` neighbours."""
-    out, have = x, 1
-    while have < width:
-        step = min(have, width - have)
-        out = np.minimum(out[:-step], out[step:])
-        have += step
-    return out
-
-
 def fragments(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """(text, first start, number of starts, anchor hash, content hash) of each fragment.
 

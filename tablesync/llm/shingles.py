@@ -33,6 +33,16 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` neighbours."""
+    out, have = x, 1
+    while have < width:
+        step = min(have, width - have)
+        out = np.minimum(out[:-step], out[step:])
+        have += step
+    return out
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a column of strings or bytes and where each text starts, with the end of the last."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
