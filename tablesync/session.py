@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,9 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of one job, below the checkpoint root."""
+    """A new path for one run of one job, below the checkpoint root; Spark makes the folder on writing."""
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/tablesync/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/tablesync/{name}-{uuid.uuid4().hex[:12]}"
