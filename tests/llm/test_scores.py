@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from tablesync.llm import relevance
 from tablesync.llm.nearest import nearest
 from tablesync.llm.quality import judge_quality
 from tablesync.llm.relevance import cross_entropy_difference
@@ -73,6 +74,29 @@ def test_relevance_orders_unseen_documents(documents, odd_documents):
     assert len(odd) == 11 and all(r["difference"] == 0 for r in odd if r["n_words"] == 0)
 
 
+def test_relevance_counts_each_word_and_pair_on_its_own(documents, monkeypatch):
+    """30,000 made-up words: few enough to count here, too many to share a table of fixed size."""
+    monkeypatch.setattr(relevance, "BUCKET", 1 << 17)
+    rng = random.Random(6)
+    texts = [[f"w{int(30_000 * rng.random() ** 2)}" for _ in range(300)] for _ in range(300)]
+    docs = documents([(k, " ".join(words)) for k, words in enumerate(texts)]).selectExpr("*", "doc_id % 3 = 0 as target").repartition(3)
+    got = {r["doc_id"]: (r["background_loss"], r["target_loss"]) for r in cross_entropy_difference(docs).collect()}
+    count = lambda words: (Counter(words), Counter([None, *words[:-1]]), Counter(zip([None, *words[:-1]], words)))
+    each, model = [count(words) for words in texts], [[Counter() for _ in range(3)] for _ in range(2)]
+    for k, found in enumerate(each):
+        for total, own in zip(model[k % 3 == 0], found):
+            total.update(own)
+    vocabulary = len({w for words in texts for w in words})
+    for k, words in enumerate(texts):
+        for side in (0, 1):
+            loss, size = 0.0, sum(model[side][0].values()) + 0.5 * vocabulary
+            for before, word in zip([None, *words[:-1]], words):
+                w, b, p = (total[x] - (own[x] if side == (k % 3 == 0) else 0) for total, own, x in zip(model[side], each[k], (word, before, (before, word))))
+                alone = (w + 0.5) / size
+                loss -= np.log(0.6 * p / b + 0.4 * alone if b else alone)
+            assert abs(got[k][side] - loss / len(words)) < 1e-9
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1500, 8)) * rng.uniform(0.5, 2, (1500, 1))
