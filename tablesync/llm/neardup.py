@@ -4,8 +4,8 @@ Documents are bags of five-word shingles.  Their similarity is the weighted Jacc
 shingles over all shingles, repeats counted.  A signature keeps, for each of its places, the
 earliest event of a random process that runs over the bag's weights; two signatures agree in a
 place with a probability equal to the similarity.  Texts that agree on a band of places are
-compared with the leaders of that band, first by signature and then shingle by shingle, and
-linked texts form a class.
+compared with two leaders of that band, shingle by shingle, and linked texts form a class.  Then
+all pairs of a band that are still in different classes are compared as well, so no link is lost.
 """
 
 from __future__ import annotations
@@ -110,19 +110,35 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return docs.groupBy(text_key().alias("key")).agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
 
 
-def similar_texts(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Links (a, b, similarity) between texts at least so similar, through the leaders of each band.
+def similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of text keys whose texts are at least so similar."""
+    named = lambda side: texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
+    return saved(bag_similarity(pairs.join(named("a"), "a").join(named("b"), "b")).where(F.col("similarity") >= similarity).select("a", "b"), "similar")
+
+
+def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """(node, root) of the texts that links join: pairs that share a band and are at least so similar.
 
-    A band shared by n texts gives at most 2 n comparisons: with its smallest key, and with a text
-    picked by a hash, which differs from band to band.
+    First each band's texts meet two leaders: the smallest key, and a text picked by a hash, which
+    differs from band to band.  That joins most families at little cost.  Where a band still holds
+    several classes, all texts outside its largest one meet every text of the other classes.
     """
     keys = saved(band_keys(texts, bands, rows), "bands")
+    pair = F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")
     leaders = keys.groupBy("band").agg(
         F.min("key").alias("one"), F.max("key").alias("other"), F.min_by("key", F.xxhash64("key", "band")).alias("any"),
     ).where("one != other").select("band", F.explode(F.array_distinct(F.array("one", "any"))).alias("b"))
-    pairs = keys.join(leaders, "band").where("key != b").select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
-    named = lambda side: texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
-    return bag_similarity(saved(pairs, "pairs").join(named("a"), "a").join(named("b"), "b")).where(F.col("similarity") >= similarity)
+    met = saved(keys.join(leaders, "band").where("key != b").select(*pair).distinct(), "pairs")
+    roots = saved(connected_components(similar_pairs(texts, met, similarity)), "roots")
+
+    placed = keys.join(roots.withColumnRenamed("node", "key"), "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    apart = sizes.groupBy("band").agg(F.count("*").alias("classes"), F.sum("n").alias("texts"), F.max_by("root", F.struct("n", "root")).alias("largest"))
+    placed = saved(placed.join(apart.where("classes > 1 and texts > 2"), "band").select("band", "key", "root", "largest"), "apart")  # two texts have met
+    others = placed.where("root != largest").select("band", F.col("key").alias("b"), F.col("root").alias("root_b"))
+    left = placed.join(others, "band").where("root != root_b").select(*pair).distinct().join(met, ["a", "b"], "left_anti")
+    more = similar_pairs(texts, saved(left, "pairs"), similarity)
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -134,7 +150,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     and an empty table gives an empty result.
     """
     texts = saved(distinct_texts(docs), "texts")
-    roots = connected_components(saved(similar_texts(texts, similarity), "similar"))
+    roots = linked_texts(texts, similarity)
     keyed = docs.select("doc_id", text_key().alias("node"))
     named = keyed.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     classes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

@@ -49,6 +49,17 @@ def test_classes_equal_all_pairs_compared(documents, prose):
     assert got == {i: find(i) for i in root}
 
 
+def test_pairs_inside_a_large_family_are_found(documents, prose):
+    """Texts on one template are under 0.8 alike, but each has a twin that differs in one word."""
+    template, rows = prose(300, 100), []
+    for k in range(200):
+        words = list(template)
+        words[10 + k % 75 : 19 + k % 75] = prose(400 + k, 9)
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:-1], "twin"]))]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(rows)).collect()}
+    assert got == {k: k - k % 2 for k in range(400)}
+
+
 def test_classes_of_odd_rows(odd_documents):
     got = Counter((r["doc_id"], r["class_id"], r["class_size"]) for r in near_duplicate_classes(odd_documents).collect())
     assert got == Counter({(1, 1, 2): 1, (2, 1, 2): 1, (3, 3, 1): 1, (4, 4, 1): 1, (5, 5, 4): 2, (6, 5, 4): 1, (None, 5, 4): 1, (7, 7, 1): 1, (8, 8, 1): 1, (9, 9, 1): 1})
