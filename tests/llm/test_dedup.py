@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tablesync.llm.neardup import bag_signatures, near_duplicate_classes
-from tablesync.llm.passages import remove_passages, repeated_passages
+from tablesync.llm.passages import common_passages, remove_passages, repeated_passages
 from tablesync.llm.repeats import remove_repeats
 from tablesync.llm.suffixes import common_prefixes, suffix_array
 
@@ -82,6 +82,16 @@ def test_shared_passages_are_found_and_removed(documents, prose):
     assert all(left[k] == texts[k] for k in (3, 4, 5))
 
 
+@pytest.mark.parametrize("words, inserted", [(52, 2), (90, 8)])
+def test_passages_with_inserted_words_stay_whole(words, inserted):
+    """Shingles as numbers; those across the insertion differ, the rest are common."""
+    n, half = words - 4, words // 2 - 4
+    a, new = np.arange(n).astype(np.uint64), np.arange(1000, 1004 + inserted).astype(np.uint64)
+    b = np.concatenate([a[:half], new, a[half + 4 :]])
+    shared = n - 4
+    assert common_passages(a, b, 0.8, 46) == [(0, n - 1, 0, shared / (n + len(b) - shared))]
+
+
 def test_passages_of_odd_rows(odd_documents):
     found = {(r["doc_id"], r["source_id"], r["n_words"]) for r in repeated_passages(odd_documents).collect()}
     assert found == {(6, 5, 80)}
