@@ -2,7 +2,8 @@
 
 A bounded sample is clustered into lists of near equal size.  Every vector goes to the list of its
 closest centroid, and near a boundary also to the lists next to it.  A query searches a graph of
-the centroids in memory and reads the lists whose distance is within a ratio of the closest.
+the centroids in memory and reads the lists whose distance is within a ratio of the closest; if
+these hold too few vectors, it reads more of the closest lists until it has enough or has read all.
 Large lists and large sets of queries are split, and each part hands on its best few.
 
 Inner products become distances by one more dimension, which lifts every vector to the same norm.
@@ -29,6 +30,8 @@ LIST_SIZE, MOST_LISTS = 500, 1_000
 COPY_WITHIN, COPIES = 1.1, 3
 #: A query reads all lists within this ratio of its closest one.
 READ_WITHIN = 1.12
+#: A query that found too few reads so many lists, and so many times more each time again.
+MORE = 8
 #: Vectors or queries that meet in one task.
 PART = 8_192
 
@@ -87,8 +90,11 @@ def matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def assign(rows: DataFrame, centroids: Centroids, top: float, query: bool) -> DataFrame:
-    """One row (id, vector, list) for each list that a vector lies in, or that a query reads."""
+def assign(rows: DataFrame, centroids: Centroids, top: float, query: bool, least: int = 1) -> DataFrame:
+    """One row (id, vector, list) for each list that a vector lies in, or that a query reads.
+
+    With ``least`` over 1 a query reads so many of the closest lists.
+    """
     width = centroids.points.shape[1] - 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +104,11 @@ def assign(rows: DataFrame, centroids: Centroids, top: float, query: bool) -> Da
                 x = matrix(batch.column("vector"), width)
                 norm = np.linalg.norm(x, axis=1)
                 lifted = np.column_stack([x * (top / norm)[:, None], np.zeros(len(x))] if query else [x, np.sqrt(np.maximum(0, top**2 - norm**2))])
-                far = centroids.within(lifted, READ_WITHIN if query else COPY_WITHIN)
+                if least > 1:
+                    far = np.stack([np.linalg.norm(centroids.points - q, axis=1) for q in lifted])
+                    far[far > np.partition(far, least - 1, axis=1)[:, least - 1 : least]] = np.inf
+                else:
+                    far = centroids.within(lifted, READ_WITHIN if query else COPY_WITHIN)
                 if not query and far.shape[1] > COPIES:
                     far[far > np.partition(far, COPIES - 1, axis=1)[:, COPIES - 1 : COPIES]] = np.inf
                 row, cluster = np.nonzero(np.isfinite(far))
@@ -166,13 +176,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     centroids = fit_centroids(lifted, lists)
 
     kept, parts = split_lists(saved(assign(vectors, centroids, top, query=False), "lists"), "part")
-    asked, blocks = split_lists(saved(assign(queries, centroids, top, query=True), "asked"), "block")
     each = lambda df, counts, name: df.join(F.broadcast(counts), "list").withColumn(name, F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1))).drop(f"{name}s")
     keys = ["list", "part", "block"]
-    found = each(kept, blocks, "block").groupBy(*keys).cogroup(each(asked, parts, "part").groupBy(*keys)).applyInArrow(
-        best_in_part(neighbours), "query_id long, found array<struct<away: double, id: long>>",
-    )
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, neighbours).alias("best"))
+
+    def search(queries: DataFrame, least: int) -> DataFrame:
+        asked, blocks = split_lists(saved(assign(queries, centroids, top, query=True, least=least), "asked"), "block")
+        found = each(kept, blocks, "block").groupBy(*keys).cogroup(each(asked, parts, "part").groupBy(*keys)).applyInArrow(
+            best_in_part(neighbours), "query_id long, found array<struct<away: double, id: long>>",
+        )
+        return saved(found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, neighbours).alias("best")), "best")
+
+    best, least = search(queries, 1), 1
+    while least < lists:
+        enough = best.where(F.size("best") >= neighbours)
+        short = queries.join(enough.select(F.col("query_id").alias("id")), "id", "left_anti")
+        if short.isEmpty():
+            break
+        least = min(lists, least * MORE)
+        best = enough.unionByName(search(short, least))
     return best.select("query_id", F.posexplode("best").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias("id"), (-F.col("hit.away")).alias("score"),
     )

@@ -117,3 +117,12 @@ def test_nearest_neighbours(spark):
         hits += len(set(np.lexsort([np.arange(1500), -scores])[:10]) & set(ids))
     assert hits >= 0.9 * 10 * len(found)
     assert nearest(vectors.limit(0), vectors, 10).count() == 0
+
+
+def test_queries_of_a_small_far_group_find_enough_neighbours(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(3000, 8))
+    points[:10] = 1000 + rng.normal(size=(10, 8)) / 100
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "id long, vector array<double>")
+    found = Counter(r["query_id"] for r in nearest(vectors, vectors.where("id < 10"), 20).collect())
+    assert found == {k: 20 for k in range(10)}
