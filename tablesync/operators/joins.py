@@ -21,17 +21,17 @@ LINE_COLUMNS = ("orderlineid", "orderid", "productid", "createdat", "createdby",
 BOM_COLUMNS = ("dealid", "merchantid", "title", "quantity", "unitprice", "finalprice", "status", "vouchercode", "bookingdate")
 
 
-def join_lines_to_bom(lines: DataFrame, bom: DataFrame, on: str = "productid") -> DataFrame:
+def join_lines_to_bom(lines: DataFrame, bom: DataFrame, on: str = "productid", keep: Sequence[str] = ()) -> DataFrame:
     """Inner equi-join of order lines to their bill of materials, projected into the derived
-    order-line layout.
+    order-line layout, plus the line columns in ``keep``.
 
     Order id and audit columns come from the line, the rest from the BOM.  Prices are truncated
     toward zero to whole numbers, the booking date becomes ``yyyy-MM-dd`` text and the retired
     ``endat`` and ``cda`` columns are typed nulls.  A null product id matches nothing.
     """
-    l = lines.select(*LINE_COLUMNS)
+    l = lines.select(*LINE_COLUMNS, *keep)
     b = bom.select(F.col(on).alias("_bom_key"), *BOM_COLUMNS)
-    return to_view_layout(l.join(b, l[on] == b["_bom_key"], "inner"))
+    return to_view_layout(l.join(b, l[on] == b["_bom_key"], "inner"), keep)
 
 
 def view_columns() -> list[Column]:
@@ -59,16 +59,6 @@ def to_view_layout(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return joined.select(*view_columns(), *keep)
 
 
-def filter_by_scalar(df: DataFrame, other: DataFrame, agg: Column, predicate) -> DataFrame:
-    """Theta filter against an uncorrelated one-row aggregate of another table.
-
-    ``predicate`` receives the aggregate as a column.  The aggregate is one row, so it is
-    broadcast to the scan of ``df``.
-    """
-    scalar = other.agg(agg.alias("_scalar"))
-    return df.crossJoin(F.broadcast(scalar)).where(predicate(F.col("_scalar"))).drop("_scalar")
-
-
 def lines_without_bom(lines: DataFrame, bom: DataFrame, keys: Sequence[str] = ("orderlineid", "productid"),
                       on: str = "productid") -> DataFrame:
     """Distinct line keys whose product id is null or matches no BOM row."""

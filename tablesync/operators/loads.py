@@ -39,14 +39,11 @@ class KeyedUpsert:
     def part(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
 
-    def cuts(self, nights: list[Row], state: State) -> list[tuple[int, int | None]]:
-        return []
-
     def reached(self, nights: list[Row], state: State) -> set[int]:
         return {p for n in nights for p in n["parts"]}
 
-    def lifetimes(self, rows: DataFrame, nights: list[Row], state: State) -> DataFrame:
-        return until_replaced(rows, self.keys, NIGHT)
+    def lifetimes(self, rows: DataFrame, night: str, nights: list[Row], state: State) -> DataFrame:
+        return until_replaced(rows, self.keys, night)
 
 
 @dataclass(frozen=True)
@@ -57,8 +54,8 @@ class VersionReplace(KeyedUpsert):
         latest = next((r["parts"] for r in reversed(state.records) if r["parts"]), [])  # earlier rows are distinct
         return super().reached(nights, state) | {p for p, _ in latest}
 
-    def lifetimes(self, rows: DataFrame, nights: list[Row], state: State) -> DataFrame:
-        return until_republished(rows, self.keys, NIGHT, [n[NIGHT] for n in nights])
+    def lifetimes(self, rows: DataFrame, night: str, nights: list[Row], state: State) -> DataFrame:
+        return until_republished(rows, self.keys, night, [n["load"] for n in nights])
 
 
 @dataclass(frozen=True)
@@ -67,8 +64,20 @@ class Compaction(KeyedUpsert):
 
     max_col: str = ""
 
-    def lifetimes(self, rows: DataFrame, nights: list[Row], state: State) -> DataFrame:
-        return compacted(rows, self.keys, self.max_col, NIGHT)
+    def lifetimes(self, rows: DataFrame, night: str, nights: list[Row], state: State) -> DataFrame:
+        return compacted(rows, self.keys, self.max_col, night)
+
+
+@dataclass(frozen=True)
+class KeepLatest(KeyedUpsert):
+    """One row per key: the greatest by ``order``, then by the other columns.  Older rows change nothing."""
+
+    order: Sequence[str] = ()
+
+    def lifetimes(self, rows: DataFrame, night: str, nights: list[Row], state: State) -> DataFrame:
+        rest = [c for c in rows.columns if c not in (*self.keys, *self.order, night)]
+        best = F.max(F.struct(*self.order, *rest, night)).alias("_best")
+        return rows.groupBy(*self.keys).agg(best).select(*self.keys, "_best.*").withColumn(UNTIL, F.lit(None).cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -81,14 +90,14 @@ class TailFromDelta:
         return F.coalesce(F.floor(F.col(self.time_col) / DAY_MS), F.lit(UNDATED))
 
     def cuts(self, nights: list[Row], state: State) -> list[tuple[int, int | None]]:
-        return [(n[NIGHT], n["earliest"]) for n in nights]
+        return [(n["load"], n["earliest"]) for n in nights]
 
     def reached(self, nights: list[Row], state: State) -> set[int]:
         first = min((c // DAY_MS for _, c in self.cuts(nights, state) if c is not None), default=None)
         return {p for n in nights for p in n["parts"]} | {p for p in state.parts if p == UNDATED or (first is not None and p >= first)}
 
-    def lifetimes(self, rows: DataFrame, nights: list[Row], state: State) -> DataFrame:
-        return until_cut(rows, self.time_col, NIGHT, self.cuts(nights, state))
+    def lifetimes(self, rows: DataFrame, night: str, nights: list[Row], state: State) -> DataFrame:
+        return until_cut(rows, self.time_col, night, self.cuts(nights, state))
 
 
 @dataclass(frozen=True)
@@ -96,22 +105,22 @@ class TailFromMark(TailFromDelta):
     """A log in days whose tail from the watermark on is replaced."""
 
     def cuts(self, nights: list[Row], state: State) -> list[tuple[int, int | None]]:
-        before = [state.last_success, *(n[NIGHT] for n in nights)]
-        return [(n[NIGHT], watermark_after(b) * 1000) for b, n in zip(before, nights)]
+        before = [state.last_success, *(n["load"] for n in nights)]
+        return [(n["load"], watermark_after(b) * 1000) for b, n in zip(before, nights)]
 
 
-def load_pending(target: LastingTable, extracts: DataFrame, strategy: KeyedUpsert | TailFromDelta, budget: int = 0) -> int:
+def load_pending(target: LastingTable, extracts: DataFrame, strategy: KeyedUpsert | TailFromDelta, budget: int = 0, night: str = NIGHT) -> int:
     """Apply every night of ``extracts`` that ``target`` has not seen, and log each; returns how many.
 
-    ``extracts`` has the target's columns, ``extracted_at`` among them, and ``_bad``.  A night with more than
-    ``budget`` bad rows is refused: it changes neither table nor watermark and is not tried again.  Bad rows
-    within the budget are skipped.  Without new nights nothing is written.
+    ``extracts`` has the target's columns, ``night`` among them, and ``_bad``.  A night with more than ``budget``
+    bad rows is refused: it changes neither table nor watermark and is not tried again.  Bad rows within
+    the budget are skipped.  Without new nights nothing is written.
     """
     state = target.state()
-    pending = extracts if state.last_load is None else extracts.where(F.col(NIGHT) > state.last_load)
+    pending = extracts if state.last_load is None else extracts.where(F.col(night) > state.last_load)
     pending = pending.persist()  # documents are parsed once
     try:
-        records = applied(target, pending, strategy, budget, state)
+        records = applied(target, pending, strategy, budget, night, state)
         if records:
             target.commit(records)
         return len(records)
@@ -119,31 +128,32 @@ def load_pending(target: LastingTable, extracts: DataFrame, strategy: KeyedUpser
         pending.unpersist()
 
 
-def applied(target: LastingTable, pending: DataFrame, strategy: KeyedUpsert | TailFromDelta, budget: int, state: State) -> list[tuple]:
+def applied(target: LastingTable, pending: DataFrame, strategy: KeyedUpsert | TailFromDelta, budget: int, night: str, state: State) -> list[tuple]:
     """Write what the ``pending`` nights make of the table; returns the log records that make it visible."""
     good = ~F.coalesce(F.col(BAD), F.lit(False))
-    earliest = F.min(F.when(good, F.col(strategy.time_col))) if hasattr(strategy, "time_col") else F.lit(None)
-    nights = sorted(pending.groupBy(NIGHT).agg(
+    earliest = F.min(F.when(good, F.col(strategy.time_col))) if isinstance(strategy, TailFromDelta) else F.lit(None)
+    nights = sorted(pending.groupBy(F.col(night).alias("load")).agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(~good).alias("bad_rows"), earliest.cast("bigint").alias("earliest"),
         F.collect_set(F.when(good, strategy.part().cast("bigint"))).alias("parts"),  # as many as a night has days or buckets
-    ).collect(), key=lambda n: n[NIGHT])
+    ).collect(), key=lambda n: n["load"])
     loading = [n for n in nights if n["bad_rows"] <= budget]
-    version, parts, changes = None, None, {}
+    version, parts, changes = None, [], {}
     if loading:
         reached = strategy.reached(loading, state)
-        refused = [n[NIGHT] for n in nights if n["bad_rows"] > budget]
-        new = pending.where(good & ~F.col(NIGHT).isin(refused) if refused else good)
-        rows = strategy.lifetimes(target.read(state, reached).unionByName(new.select(*target.schema.names)), loading, state)
+        refused = [n["load"] for n in nights if n["bad_rows"] > budget]
+        new = pending.where(good & ~F.col(night).isin(refused) if refused else good).select(*target.schema.names)
+        rows = strategy.lifetimes(target.read(state, reached).unionByName(new), night, loading, state)
         if len(loading) > 1:  # else the parts written say it all
-            changes = {r["load"]: r["appended"] - r["removed"] for r in net_changes(rows, NIGHT).collect()}
+            changes = {r["load"]: r["appended"] - r["removed"] for r in net_changes(rows, night).collect()}
         version, parts = target.write(rows.where(F.col(UNTIL).isNull()).withColumn(PART, strategy.part()), reached)
-    after = State(parts={**state.parts, **{p: (version, n) for p, n in parts or []}}).rows
+    after = State(parts={**state.parts, **{p: (version, n) for p, n in parts}}).rows
     held, success, records = state.rows, state.last_success, []
     for n in nights:
-        ok = n["bad_rows"] <= budget
-        last = bool(loading) and n is loading[-1]
+        ok, last = n["bad_rows"] <= budget, bool(loading) and n is loading[-1]
         if ok:
-            success, held = n[NIGHT], after if last else held + changes.get(n[NIGHT], 0)
-        records.append((n[NIGHT], n["rows_read"], n["bad_rows"], "success" if ok else "failed", watermark_after(success), held,
-                        version if last else None, parts if last else None))
+            success, held = n["load"], after if last else held + changes.get(n["load"], 0)
+        records.append((
+            n["load"], n["rows_read"], n["bad_rows"], "success" if ok else "failed", watermark_after(success) if night == NIGHT else None,
+            held, version if last else None, parts if last else None, None,
+        ))
     return records

@@ -4,14 +4,9 @@
 None of the strategies removes duplicates unless it says so, and a key deleted at the source
 stays in a keyed target.
 
-Two forms are provided for each strategy:
-
-* the one-night operator (``upsert_by_key``, ``replace_tail_from_delta``, ...), applied by a
-  nightly job to the table it maintains;
-* the replay form (``replay_upserts``, ``replay_tails_from_delta``, ...), which gives the table
-  that applying every night of a landed history in ascending order would leave, in one pass.
-  A backfill uses it instead of looping over nights: it pre-aggregates one row per key or per
-  night, then semi-joins, so no key's rows are ever gathered into one task.
+Each function applies one delta to a DataFrame.  ``replay_upserts`` gives what keyed upserts of a whole
+landed history leave, in one pass.  Loads into lasting tables, many nights at once, are in
+``operators.loads``.
 """
 
 from __future__ import annotations
@@ -19,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -120,10 +115,6 @@ def append_and_compact(target: DataFrame | None, delta: DataFrame, keys: Sequenc
     return both.groupBy(*keys).agg(F.max(max_col).alias(max_col))
 
 
-# ---------------------------------------------------------------------------------------------
-# Replay forms: the table left by applying every night of a landed history in ascending order.
-# ---------------------------------------------------------------------------------------------
-
 def replay_upserts(history: DataFrame, keys: Sequence[str], night: str = "extracted_at") -> DataFrame:
     """Keyed upserts night after night, in one pass.
 
@@ -136,66 +127,3 @@ def replay_upserts(history: DataFrame, keys: Sequence[str], night: str = "extrac
     latest = dated.groupBy(*keys).agg(F.max(night).alias(night))
     kept = dated.join(latest, on=keys + [night], how="left_semi")
     return kept.unionByName(history.where(_any_null(keys)))
-
-
-def night_suffix(history: DataFrame, night: str, agg: Column, name: str) -> DataFrame:
-    """Per night: ``has_later`` and the minimum of a per-night aggregate over all later nights.
-
-    The frame has one row per night, so the unpartitioned window runs over a calendar-sized
-    input, never over data rows.
-    """
-    per_night = history.groupBy(night).agg(agg.alias("_v"))
-    later = Window.orderBy(F.col(night).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return per_night.select(
-        night,
-        F.min("_v").over(later).alias(name),
-        (F.count(F.lit(1)).over(later) > 0).alias("_has_later"),
-    )
-
-
-def replay_tails_from_delta(history: DataFrame, time_col: str, night: str = "extracted_at") -> DataFrame:
-    """``replace_tail_from_delta`` night after night, in one pass.
-
-    A row of night ``i`` survives every later night ``j`` when its time is below ``j``'s cut (the
-    least time in ``j``'s delta); a later night without any dated row keeps all dated rows.  So a
-    row survives when it is in the last night, or is dated and below the least later cut.
-    """
-    cuts = night_suffix(history, night, F.min(time_col), "_later_cut")
-    t = F.col(time_col)
-    survives = ~F.col("_has_later") | (t.isNotNull() & (F.col("_later_cut").isNull() | (t < F.col("_later_cut"))))
-    return history.join(cuts, on=night, how="inner").where(survives).drop("_later_cut", "_has_later")
-
-
-def replay_tails_from_mark(history: DataFrame, time_col: str, mark_ms: Column, night: str = "extracted_at",
-                           nights: DataFrame | None = None) -> DataFrame:
-    """``replace_tail_from_mark`` night after night, where each night's mark derives from the
-    previous loaded night (``mark_ms`` is evaluated on that night's value of ``night``).
-
-    Marks grow with the nights, so a row of night ``i`` survives every later night when it is
-    below the mark the next night uses, ``mark_ms(i)``; rows of the last night all stay.
-    ``nights`` lists the nights that load (a loading night may bring no rows and still cuts);
-    it defaults to the nights present in ``history``.
-    """
-    nights = (nights if nights is not None else history).select(night).distinct()
-    later = Window.orderBy(F.col(night).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    flags = nights.select(night, (F.count(F.lit(1)).over(later) > 0).alias("_has_later"))
-    survives = ~F.col("_has_later") | (F.col(time_col) < mark_ms)
-    return history.join(flags, on=night, how="inner").where(survives).drop("_has_later")
-
-
-def replay_versions(flat: DataFrame, keys: Sequence[str], night: str = "extracted_at") -> DataFrame:
-    """``replace_versions`` night after night, in one pass.
-
-    Each version key keeps the rows of the latest night that carried it (a null key part never
-    matches, so such rows all stay).  Rows keep their repeats only when their night is the last
-    one; otherwise a later night de-duplicated them as retained rows.
-    """
-    keys = list(keys)
-    dated = flat.where(_all_set(keys))
-    latest = dated.groupBy(*keys).agg(F.max(night).alias(night))
-    kept = dated.join(latest, on=keys + [night], how="left_semi").unionByName(flat.where(_any_null(keys)))
-    last_night = flat.agg(F.max(night).alias("_last"))
-    marked = kept.crossJoin(F.broadcast(last_night))
-    final = marked.where(F.col(night) == F.col("_last")).drop("_last", night)
-    earlier = marked.where(F.col(night) < F.col("_last")).drop("_last", night).distinct()
-    return final.unionByName(earlier)

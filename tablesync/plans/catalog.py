@@ -1,7 +1,6 @@
-"""Deal catalogue, storefront layouts and the location log.
+"""Deal catalogue and storefront layouts.
 
-Deals arrive as full dumps of the collection; storefront pages as versioned documents; the
-location log as nightly extracts of app pings whose tail is reloaded.
+Deals arrive as full dumps of the collection, storefront pages as versioned documents.
 """
 
 from __future__ import annotations
@@ -12,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.filters import changed_since_nested, filter_flags
-from tablesync.operators.merge import replay_tails_from_delta, replay_versions
-from tablesync.operators.reshape import flatten_repeated, sort_rows
+from tablesync.operators.reshape import flatten_repeated
 from tablesync.plans.common import NIGHT, publish
 from tablesync.session import scratch_dir
 from tablesync.sinks import read_days, replace_days
@@ -82,29 +80,3 @@ LAYOUT_COLUMNS = (
 def flatten_layouts(docs: DataFrame) -> DataFrame:
     """One row per section of each page version, with the page's fields."""
     return flatten_repeated(docs, "sectionDefinitions", keep=["_id", "version", "platform", "isActive", "isDefault", NIGHT])
-
-
-def layout_version_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly load of versioned storefront pages: every row of each (page, version) in the
-    night's extract is replaced, retained rows are de-duplicated; published, then ordered."""
-    flat = flatten_layouts(read_table(spark, root, "layout_versions"))
-    table = publish(replay_versions(flat, ["_id", "version"]).select(*LAYOUT_COLUMNS), "layout_versions")
-    return sort_rows(table, ["_id", "version", "sortOrder"])
-
-
-# --- location log -------------------------------------------------------------------------------
-
-LOCATION_COLUMNS = ("customerId", "actionType", "location", "time")
-
-
-def replay_location_tails(extracts: DataFrame) -> DataFrame:
-    """The location log after every night's tail replacement, keeping ``extracted_at``."""
-    return replay_tails_from_delta(extracts, "time")
-
-
-def location_log_tail_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly reload of the location log's tail: rows from the night's earliest time on are
-    replaced by the night's extract; a night without times keeps every dated row."""
-    log = replay_location_tails(read_table(spark, root, "location_log"))
-    return publish(log.select(*LOCATION_COLUMNS), "location_log")
-

@@ -50,7 +50,3 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     table = table_name(name)
     publish_table(df, table, scratch_dir(spark, name))
     return spark.table(table)
-
-
-def published_or_none(spark: SparkSession, table: str) -> DataFrame | None:
-    return spark.table(table) if spark.catalog.tableExists(table) else None

@@ -4,7 +4,7 @@ events, payments and affiliate-network reports.
 Documents are read against their declared schemas with ``functions.values.conform``; a document
 that is not a JSON object, lacks a required field or holds a value that does not convert is bad.
 Each distinct ``extracted_at`` is one night, and a night with more bad documents than its
-loader's budget loads nothing.  Loads replay every landed night in ascending order in one pass.
+loader's budget loads nothing.  The nightly loads themselves are in ``plans.ledger``.
 """
 
 from __future__ import annotations
@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 from tablesync import schemas
 from tablesync.functions.times import local_text_to_epoch_ms, report_day
 from tablesync.functions.values import conform, conform_frame, is_json_object, to_long
-from tablesync.operators.merge import (
-    append_and_compact,
-    replay_tails_from_delta,
-    replay_tails_from_mark,
-    replay_upserts,
-    union_all,
-)
+from tablesync.operators.merge import replay_upserts, union_all
 from tablesync.operators.quality import night_budget, passing_nights
 from tablesync.operators.reshape import flatten_repeated
-from tablesync.plans.common import NIGHT, publish
+from tablesync.plans.common import NIGHT
 from tablesync.session import scratch_dir
 from tablesync.sinks import load_days, replace_table
 from tablesync.sources.tables import read_collection
@@ -75,12 +69,6 @@ def current_customers(docs: DataFrame) -> DataFrame:
     return replay_upserts(good, ["customerId"]).select(*_fields(schemas.CUSTOMER_DOC))
 
 
-def customer_document_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly customer load: clean extended JSON, conform to the declared nested schema, fail a
-    night with any bad document and upsert by customer id; the result is published."""
-    return publish(current_customers(customer_documents(spark, root)), "customers")
-
-
 def customer_document_validation(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine report: each bad customer document with the reason it fails the schema."""
     docs = customer_documents(spark, root)
@@ -102,55 +90,18 @@ def merchant_edit_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(read_collection(spark, root, "merchant_edit"), schemas.MERCHANT_EDIT_DOC)
 
 
-def merchant_edit_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly upsert of merchant edit requests by (merchant, request time), compared column by
-    column; a null key part never matches, and each request's change list stays intact."""
-    docs = merchant_edit_documents(spark, root)
-    good = passing_nights(docs, F.col("_reason").isNotNull(), BUDGETS["merchant_edit"])
-    current = replay_upserts(good, ["merchantId", "raisedOn"]).select(*_fields(schemas.MERCHANT_EDIT_DOC))
-    return publish(current, "merchant_edits")
-
-
 # --- message status log -------------------------------------------------------------------------
 
 def message_status_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(read_collection(spark, root, "message_status"), schemas.MESSAGE_STATUS_DOC)
 
 
-def message_status_tail_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly reload of the message-status log from the watermark on.
-
-    A night with more than ten bad documents loads nothing; otherwise its bad documents are
-    skipped, the log is cut at the watermark (the previous loaded night minus ten seconds, in
-    milliseconds) and the night's documents are appended.
-    """
-    docs = message_status_documents(spark, root)
-    bad = F.col("_reason").isNotNull()
-    budget = night_budget(docs, bad, BUDGETS["message_status"])
-    loading = budget.where("passed").select(NIGHT)
-    good = docs.join(loading, on=NIGHT, how="left_semi").where(~bad)
-    mark = (F.col(NIGHT) - F.lit(10)) * F.lit(1000)
-    log = replay_tails_from_mark(good, "createdAt", mark, nights=loading)
-    return publish(log.select(*_fields(schemas.MESSAGE_STATUS_DOC)), "message_status_history")
-
-
-
 # --- city stays ---------------------------------------------------------------------------------
 
 def city_stay_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(read_collection(spark, root, "city_stay"), schemas.CITY_STAY_DOC, required="cid")
 
 
-def city_stay_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Append each night's city-stay reports and compact to one row per stay (customer, city id,
-    city name, entry time) with its latest check time; a night with a bad report appends nothing."""
-    docs = city_stay_documents(spark, root)
-    bad = F.col("_reason").isNotNull() | F.col("cid").isNull()
-    good = passing_nights(docs, bad, BUDGETS["city_stay"])
-    stays = append_and_compact(None, good, ["cid", "cityId", "cityName", "enteredAt"], "lastChecked")
-    return publish(stays, "city_stays")
-
-
 # --- attribution events -------------------------------------------------------------------------
 
 ATTRIBUTION_COLUMNS = (
@@ -197,15 +148,6 @@ def attribution_payload_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_attribution(read_collection(spark, root, "attribution"))
 
 
-def attribution_event_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly attribution load: a night with an invalid event loads nothing; otherwise the
-    table's tail from the night's earliest ``createdAt`` is replaced by the night's events."""
-    events = parse_attribution(read_collection(spark, root, "attribution"))
-    good = passing_nights(events, ~F.col("valid"), BUDGETS["attribution"])
-    table = replay_tails_from_delta(good, "createdAt")
-    return publish(table.select(*ATTRIBUTION_COLUMNS), "attribution_events")
-
-
 def attribution_extract_guard(spark: SparkSession, root: str, first: int = FIRST_EXTRACT,
                               nights: int = NIGHTS) -> DataFrame:
     """Per nightly extract time: the attribution rows it holds, and whether it may load."""

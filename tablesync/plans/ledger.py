@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tablesync import schemas
 from tablesync.operators.loads import BAD, NIGHT, Compaction, KeyedUpsert, TailFromDelta, TailFromMark, VersionReplace, load_pending
 from tablesync.operators.merge import union_all
+from tablesync.operators.quality import bad_rows_flag
+from tablesync.operators.reshape import sort_rows
 from tablesync.plans import catalog, documents
 from tablesync.session import checkpoint_root
 from tablesync.sinks.lasting import LastingTable
@@ -39,8 +41,11 @@ class Dataset:
 
 
 def _table(name: str, strategy: KeyedUpsert | TailFromDelta) -> Dataset:
-    columns = tuple(schemas.field_names(schemas.without(schemas.TABLES[name], NIGHT)))
-    return Dataset(columns, lambda spark, root: read_table(spark, root, name).withColumn(BAD, F.lit(False)), strategy)
+    def extracts(spark: SparkSession, root: str) -> DataFrame:
+        rows = read_table(spark, root, name)
+        return rows.withColumn(BAD, bad_rows_flag(rows, schemas.REQUIRED.get(name, ())))
+
+    return Dataset(tuple(schemas.field_names(schemas.without(schemas.TABLES[name], NIGHT))), extracts, strategy)
 
 
 def _documents(name: str, ddl: str, read: Callable[[SparkSession, str], DataFrame], strategy: KeyedUpsert | TailFromDelta, key: str | None = None) -> Dataset:
@@ -100,3 +105,64 @@ def warehouse_load_ledger(spark: SparkSession, root: str, warehouse: str | None
         target.log().select(F.lit(name).alias("data_object"), F.col("load").alias(NIGHT), "rows_read", "bad_rows", "status", "next_watermark", "target_rows")
         for name, target in zip(DATASETS, targets)
     ))
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A dataset's table after all nights landed so far."""
+    return load_dataset(spark, root, name).read().select(*DATASETS[name].columns)
+
+
+def order_header_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly keyed upsert of the order-header extracts by order id."""
+    return current_table(spark, root, "order_headers")
+
+
+def order_line_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly keyed upsert of the order-line extracts by line id."""
+    return current_table(spark, root, "order_lines")
+
+
+def order_bom_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly keyed upsert of the bill-of-materials extracts by BOM id."""
+    return current_table(spark, root, "order_boms")
+
+
+def location_log_tail_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly reload of the location log's tail: rows from the night's earliest time on are replaced
+    by the night's extract; a night without times keeps every dated row.  Earlier days stay untouched."""
+    return current_table(spark, root, "location_log")
+
+
+def layout_version_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly load of versioned storefront pages: every row of each (page, version) in the night's
+    extract is replaced, retained rows are made distinct; in page order."""
+    return sort_rows(current_table(spark, root, "layout_versions"), ["_id", "version", "sortOrder"])
+
+
+def customer_document_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly upsert of landed customer documents by customer id; a night with any bad document is refused."""
+    return current_table(spark, root, "customer")
+
+
+def merchant_edit_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly upsert of merchant edit requests by merchant and request time, compared column by
+    column; a null key part never matches, and each request's change list stays intact."""
+    return current_table(spark, root, "merchant_edit")
+
+
+def message_status_tail_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly reload of the message-status log from the watermark on: the previous loaded night minus
+    ten seconds.  A night may skip ten bad documents and is refused above that."""
+    return current_table(spark, root, "message_status")
+
+
+def attribution_event_load(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly load of attribution events, which replace the table from the night's earliest creation
+    time on; a night with an invalid event is refused."""
+    return current_table(spark, root, "attribution")
+
+
+def city_stay_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Append each night's city-stay reports and compact them to one row per stay (customer, city id,
+    city name, entry time) with its latest check time; a night with a bad report appends nothing."""
+    return current_table(spark, root, "city_stay")

@@ -14,26 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.audit import planned_stage_status, resolve_watermarks, stamp_run_history
-from tablesync.plans import catalog, documents, events, orders, reports
+from tablesync.plans import catalog, documents, events, ledger, reports
 from tablesync.plans.runs import RUN_END, RUN_START
 from tablesync.sources.tables import read_table
 
 # The load job of each configured dataset.
 LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "order_headers": orders.order_header_incremental_load,
-    "order_lines": orders.order_line_incremental_load,
-    "order_boms": orders.order_bom_incremental_load,
-    "customer": documents.customer_document_load,
-    "merchant_edit": documents.merchant_edit_load,
-    "message_status": documents.message_status_tail_load,
-    "attribution": documents.attribution_event_load,
+    "order_headers": ledger.order_header_incremental_load,
+    "order_lines": ledger.order_line_incremental_load,
+    "order_boms": ledger.order_bom_incremental_load,
+    "customer": ledger.customer_document_load,
+    "merchant_edit": ledger.merchant_edit_load,
+    "message_status": ledger.message_status_tail_load,
+    "attribution": ledger.attribution_event_load,
     "payment": documents.payment_gateway_split_load,
-    "city_stay": documents.city_stay_compaction,
+    "city_stay": ledger.city_stay_compaction,
     "conversion": documents.conversion_report_load,
     "affiliate": documents.affiliate_report_load,
     "deal_docs": catalog.deal_full_refresh,
-    "layout_versions": catalog.layout_version_load,
-    "location_log": catalog.location_log_tail_load,
+    "layout_versions": ledger.layout_version_load,
+    "location_log": ledger.location_log_tail_load,
     "app_events": events.app_event_daily_load,
     "mail_events": events.mail_event_decode_load,
     "store_stats": reports.store_stats_monthly_load,

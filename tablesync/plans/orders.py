@@ -1,27 +1,22 @@
-"""Order tables: nightly keyed loads, change-capture extracts, the derived order-line table and
+"""Order tables: change-capture extracts, the derived order-line table and
 bookmarks.
 
 Every function of ``(spark, root)`` reads the landed tables below ``root`` and returns the
-job's result.  The loads replay every landed extract in ascending ``extracted_at`` order (a
-backfill) in one pass; the one-night form of a keyed load is ``plans.incremental``.
+job's result.  The nightly loads themselves are in ``plans.ledger``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync import schemas
 from tablesync.functions.times import local_date, ms_to_12h_clock, scale_epoch
 from tablesync.operators.audit import high_water_marks
 from tablesync.operators.filters import changed_or_undated, changed_since, changed_with_status
-from tablesync.operators.joins import BOM_COLUMNS as VIEW_BOM_COLUMNS
-from tablesync.operators.joins import LINE_COLUMNS as VIEW_LINE_COLUMNS
-from tablesync.operators.joins import ORDER_LINE_VIEW, changed_after, join_lines_to_bom, lines_without_bom, to_view_layout
-from tablesync.operators.merge import upsert_by_key
-from tablesync.operators.quality import bad_rows_flag, passing_nights, table_drift
+from tablesync.operators.joins import join_lines_to_bom, lines_without_bom
 from tablesync.plans.common import NIGHT, latest_version, nightly_upserts, publish
-from tablesync.session import checkpoint_root, scratch_dir
+from tablesync.session import scratch_dir
 from tablesync.sinks import read_extract, write_extract
 from tablesync.sources.tables import read_table
 
@@ -68,22 +63,6 @@ def current_boms(extracts: DataFrame) -> DataFrame:
     return nightly_upserts(extracts, ["orderbomid"], schemas.REQUIRED["order_boms"])
 
 
-def order_header_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly keyed upsert of the order-header extracts, replayed over every extract and
-    published as the current order table."""
-    return publish(current_headers(headers(spark, root)).select(*_columns(HEADER_COLUMNS)), "order_headers")
-
-
-def order_line_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly keyed upsert of the order-line extracts by line id."""
-    return publish(current_lines(lines(spark, root)).select(*_columns(LINE_COLUMNS)), "order_lines")
-
-
-def order_bom_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly keyed upsert of the bill-of-materials extracts by BOM id."""
-    return publish(current_boms(boms(spark, root)).select(*_columns(BOM_COLUMNS)), "order_boms")
-
-
 def order_line_group_replace(spark: SparkSession, root: str) -> DataFrame:
     """Order-line replica refresh that replaces every line of each order an extract touches.
 
@@ -165,93 +144,3 @@ def order_line_view_build(spark: SparkSession, root: str) -> DataFrame:
 def order_lines_missing_bom(spark: SparkSession, root: str) -> DataFrame:
     """Current order lines that no BOM row matches: the rows the derived table drops."""
     return lines_without_bom(current_lines(lines(spark, root)), current_boms(boms(spark, root)))
-
-
-# Look-back of the incremental view refresh, in epoch milliseconds.
-VIEW_LOOKBACK_MS = 100
-LINEAGE_CUT_EVERY = 3
-
-
-def version_intervals(extracts: DataFrame, key: str, required: tuple[str, ...]) -> DataFrame:
-    """Each landed version of a keyed table with the night it stops being current.
-
-    A row is current from its ``extracted_at`` until the next night that carries its key
-    (``_until``, null while still current).  The next-night lookup runs over the distinct
-    (key, night) pairs only, so a key with many copies does not crowd one task.
-    """
-    bad = bad_rows_flag(extracts, list(required))
-    good = passing_nights(extracts, bad, 0).where(~bad)
-    nights = good.select(key, NIGHT).distinct()
-    nxt = F.lead(NIGHT).over(Window.partitionBy(key).orderBy(NIGHT))
-    spans = nights.select(key, NIGHT, nxt.alias("_until"))
-    return good.join(spans, on=[key, NIGHT], how="inner")
-
-
-def current_at(versions: DataFrame, night: int) -> DataFrame:
-    """The versions current after ``night``: the replayed upsert of every night up to it."""
-    n = F.lit(night)
-    return versions.where((F.col(NIGHT) <= n) & (F.col("_until").isNull() | (F.col("_until") > n)))
-
-
-def joined_version_intervals(line_versions: DataFrame, bom_versions: DataFrame) -> DataFrame:
-    """Every (line version, BOM version) pair with the same product, projected into the derived
-    layout, with the nights ``[_from, _to)`` during which both are current."""
-    lv = line_versions.select(*join_columns("line"), F.col(NIGHT).alias("_ls"), F.col("_until").alias("_le"))
-    bv = bom_versions.select(F.col("productid").alias("_bom_key"), *join_columns("bom"),
-                             F.col(NIGHT).alias("_bs"), F.col("_until").alias("_be"))
-    pairs = lv.join(bv, lv["productid"] == bv["_bom_key"], "inner")
-    start = F.greatest("_ls", "_bs")
-    end = F.when(F.col("_le").isNull(), F.col("_be")).when(F.col("_be").isNull(), F.col("_le")).otherwise(F.least("_le", "_be"))
-    projected = pairs.select(
-        *[F.col(c) for c in join_columns("line")],
-        *[F.col(c) for c in join_columns("bom")],
-        start.alias("_from"), end.alias("_to"),
-    )
-    return projected.where(F.col("_to").isNull() | (F.col("_from") < F.col("_to")))
-
-
-def join_columns(side: str) -> tuple[str, ...]:
-    """The columns the derived table takes from the line or from the BOM."""
-    return VIEW_LINE_COLUMNS if side == "line" else VIEW_BOM_COLUMNS
-
-
-def order_line_view_refresh(spark: SparkSession, root: str, lookback: int = VIEW_LOOKBACK_MS) -> DataFrame:
-    """Nightly incremental upkeep of the derived order-line table, replayed night by night.
-
-    Each night loads the BOM table before the lines, then joins only the lines changed since the
-    view's bookmarks (minus the look-back) and upserts them by line id.  The join of every line
-    version with every BOM version of its product is computed once, with the nights both are
-    current, so a night's delta is a filter of that table.  Only the view's two bookmarks reach
-    the Spark driver each night; the view stays distributed and its lineage is cut with reliable
-    checkpoints in the session's checkpoint folder.
-    """
-    checkpoint_root(spark)
-    line_versions = version_intervals(lines(spark, root), "orderlineid", tuple(schemas.REQUIRED["order_lines"]))
-    bom_versions = version_intervals(boms(spark, root), "orderbomid", tuple(schemas.REQUIRED["order_boms"]))
-    pairs = joined_version_intervals(line_versions, bom_versions)
-    layout = schemas.field_names(ORDER_LINE_VIEW)
-    typed = to_view_layout(pairs, keep=("_from", "_to")).checkpoint(eager=True)
-    nights = sorted(
-        r[0] for r in line_versions.select(NIGHT).union(bom_versions.select(NIGHT)).distinct().collect()
-    )
-    view, marks = None, (None, None)
-    for i, night in enumerate(nights):
-        n = F.lit(night)
-        current = typed.where((F.col("_from") <= n) & (F.col("_to").isNull() | (F.col("_to") > n))).select(*layout)
-        c, u = marks
-        if view is not None:
-            current = current.where(changed_after(c, u, lookback))
-        refreshed = current if view is None else upsert_by_key(view, current, ["orderlineid"])
-        refreshed = refreshed.checkpoint(eager=True) if (i + 1) % LINEAGE_CUT_EVERY == 0 else refreshed.persist()
-        row = refreshed.agg(F.max("createdat").alias("c"), F.max("updatedat").alias("u"), F.count(F.lit(1)).alias("n")).first()
-        marks = (row["c"], row["u"]) if row["n"] else (None, None)
-        if view is not None:
-            view.unpersist()
-        view = refreshed if row["n"] else None
-    result = view if view is not None else typed.select(*layout).limit(0)
-    return publish(result, "order_line_view")
-
-
-def order_line_view_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines on which the incrementally refreshed order-line table differs from a full rebuild."""
-    return table_drift(order_line_view_refresh(spark, root), order_line_view_build(spark, root), "orderlineid")

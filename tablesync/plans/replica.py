@@ -7,15 +7,23 @@ polling cycle bookmarks the replica by its own maxima before pulling newer sourc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync import schemas
-from tablesync.operators.joins import filter_by_scalar, join_lines_to_bom
-from tablesync.operators.merge import upsert_by_key
+from tablesync.operators.audit import high_water_marks
+from tablesync.operators.joins import ORDER_LINE_VIEW, changed_after, join_lines_to_bom
+from tablesync.operators.loads import BAD, KeyedUpsert, load_pending
+from tablesync.operators.merge import replay_upserts, union_all
 from tablesync.operators.quality import replica_health
 from tablesync.plans import orders
 from tablesync.plans.common import NIGHT, latest_version, publish
+from tablesync.plans.order_view import LOOKBACK_MS, refresh_order_line_view
+from tablesync.session import scratch_dir
+from tablesync.sinks.lasting import PART, LastingTable
 from tablesync.sources.tables import read_table
 
 # Replicas are compared as they stood after the 2026-09-15 00:02 India-time extract.
@@ -82,51 +90,93 @@ def replica_repair(spark: SparkSession, root: str, cut: int = REPLICA_CUT) -> Da
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def poll_and_upsert(replica: DataFrame, source: DataFrame, key: str = "orderid") -> DataFrame:
-    """One polling cycle: bookmark the replica by its own creation and update maxima, pull the
-    source rows past either bookmark and upsert them by key.
+# --- polling cycles -----------------------------------------------------------------------------
+
+def lasting_replica(spark: SparkSession, work: str, name: str) -> LastingTable:
+    return LastingTable(spark, work, name, schemas.TABLES[name])
+
+
+def reseed_if_behind(replica: LastingTable, warehouse: DataFrame, key: str, load: int) -> str:
+    """Replace a replica that is missing or has fewer rows than the warehouse table by a copy of it."""
+    if replica.state().rows >= warehouse.count() and replica.state().last_load is not None:
+        return "kept"
+    replica.replace(warehouse.withColumn(NIGHT, F.lit(load).cast("bigint")).withColumn(PART, KeyedUpsert((key,)).part()), load)
+    return "reseeded"
+
+
+def poll_and_upsert(replica: LastingTable, source: DataFrame, key: str, cycle: int) -> None:
+    """One polling cycle: bookmark the replica by its own creation and update maxima, pull the source
+    rows past either bookmark and upsert them by key.
 
-    Both bookmarks come from one aggregate of the replica, taken before the pull.
+    Both bookmarks are taken before the pull.  A row of the replica keeps the ``cycle`` that brought it.
     """
-    marks = F.struct(F.max("createdat").alias("c"), F.max("updatedat").alias("u"))
-    pulled = filter_by_scalar(
-        source, replica, marks,
-        lambda m: F.coalesce((F.col("createdat") > m.getField("c")) | (F.col("updatedat") > m.getField("u")), F.lit(False)),
-    )
-    return upsert_by_key(replica, pulled, [key])
+    created, updated = high_water_marks(replica.read()).first()
+    past = [F.col(c) > m for c, m in (("createdat", created), ("updatedat", updated)) if m is not None]
+    pulled = source.where(reduce(lambda a, b: a | b, past, F.lit(False)))
+    load_pending(replica, pulled.withColumn(NIGHT, F.lit(cycle).cast("bigint")).withColumn(BAD, F.lit(False)), KeyedUpsert((key,)))
+
+
+def refresh_view(view: LastingTable, lines: DataFrame, boms: DataFrame, cycle: int, lookback: int = LOOKBACK_MS) -> None:
+    """Join the lines changed since the view's bookmarks and replace them in the view; all lines if it is empty."""
+    changed = lines
+    if view.state().rows:
+        changed = lines.where(changed_after(*high_water_marks(view.read()).first(), lookback))
+    delta = join_lines_to_bom(changed, boms).withColumn(NIGHT, F.lit(cycle).cast("bigint"))
+    load_pending(view, delta.withColumn(BAD, F.lit(False)), KeyedUpsert(("orderlineid",)))
+
+
+def source_at(extracts: DataFrame, key: str, cycle: int) -> DataFrame:
+    """The source as it stood at ``cycle``: the distinct rows of each key's latest extract."""
+    return replay_upserts(extracts.where(F.col(NIGHT) <= cycle), [key]).distinct()
 
 
 def order_replica_poll_cycle(spark: SparkSession, root: str, cut: int = REPLICA_CUT) -> DataFrame:
-    """One near-real-time cycle for the order-header replica as it stood at ``cut``."""
+    """One near-real-time cycle for the order-header replica: a missing or short replica is first
+    copied from the warehouse table as it stood at ``cut``, then the source is polled."""
     extracts = read_table(spark, root, "order_headers")
-    replica = orders.current_headers(extracts.where(F.col(NIGHT) <= F.lit(cut))).drop(NIGHT)
-    source = orders.source_headers(extracts)
-    columns = schemas.field_names(orders.HEADER_COLUMNS)
-    return publish(poll_and_upsert(replica, source).select(*columns), "replica_order_headers")
+    replica = lasting_replica(spark, scratch_dir(spark, "order_replica"), "order_headers")
+    reseed_if_behind(replica, orders.current_headers(extracts.where(F.col(NIGHT) <= cut)), "orderid", cut)
+    poll_and_upsert(replica, orders.source_headers(extracts), "orderid", cut + 1)
+    return replica.read().select(*schemas.field_names(orders.HEADER_COLUMNS))
+
+
+def run_cycles(spark: SparkSession, root: str, work: str, cut: int, cycles: Sequence[int], names: Sequence[str]) -> dict[str, str]:
+    """Start the replicas ``names`` and the order-line view below ``work`` from the warehouse tables as of
+    ``cut``, then poll each replica and refresh the view once per cycle; returns what was done to each at first."""
+    extracts = {name: read_table(spark, root, name) for name in names}
+    replicas = {name: lasting_replica(spark, work, name) for name in names}
+    actions = {
+        name: reseed_if_behind(replicas[name], CURRENT[name](extracts[name].where(F.col(NIGHT) <= cut)), ORDER_TABLES[name], cut) for name in names
+    }
+    view = refresh_order_line_view(spark, root, warehouse=work, until=cut)
+    for cycle in cycles:
+        for name, replica in replicas.items():
+            poll_and_upsert(replica, source_at(extracts[name], ORDER_TABLES[name], cycle), ORDER_TABLES[name], cycle)
+        refresh_view(view, replicas["order_lines"].read(), replicas["order_boms"].read(), cycle)
+    return actions | {"order_line_view": "refreshed"}
+
+
+def nights_after(spark: SparkSession, root: str, names: Sequence[str], cut: int) -> list[int]:
+    landed = union_all(*(read_table(spark, root, name).select(NIGHT) for name in names)).where(F.col(NIGHT) > cut)
+    return sorted(r[0] for r in landed.distinct().collect())
 
 
 def near_real_time_refresh_cycle(spark: SparkSession, root: str, cut: int = REPLICA_CUT) -> DataFrame:
-    """One whole near-real-time cycle: check and reseed the replicas, poll and upsert each from
-    its source, then refresh the derived order-line table from the refreshed replicas.
+    """One whole near-real-time cycle: check and reseed the replicas, poll each from its source, then
+    refresh the derived order-line table from them.
 
     Returns one row per table: the action taken, and the row count after the cycle.
     """
-    existing = replicas(spark, root, cut)
-    health = {r["table_name"]: r["health"] for r in replica_health_check(spark, root, cut).collect()}
-    repaired, actions = repair(spark, root, existing, health)
-    polled = {}
-    for name, key in ORDER_TABLES.items():
-        source = source_rows(read_table(spark, root, name), key)
-        polled[name] = publish(poll_and_upsert(repaired[name], source, key), f"replica_{name}")
-    view = publish(join_lines_to_bom(polled["order_lines"], polled["order_boms"]), "replica_order_line_view")
-    rows = [(name, action) for name, action in actions] + [("order_line_view", "refreshed")]
-    frames = {**polled, "order_line_view": view}
-    parts = [
-        frames[name].agg(F.count(F.lit(1)).alias("rows_after")).select(
-            F.lit(name).alias("table_name"), F.lit(action).alias("action"), "rows_after")
-        for name, action in rows
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    work = scratch_dir(spark, "near_real_time")
+    actions = run_cycles(spark, root, work, cut, nights_after(spark, root, list(ORDER_TABLES), cut)[-1:], list(ORDER_TABLES))
+    rows = [(name, action, LastingTable(spark, work, name, "").state().rows) for name, action in actions.items()]
+    return spark.createDataFrame(rows, "table_name string, action string, rows_after bigint")
+
+
+def near_real_time_line_view(spark: SparkSession, root: str, cut: int = REPLICA_CUT) -> DataFrame:
+    """The derived order-line table after a cycle for every extract since ``cut``, with the cycle that
+    brought each row (null: it was there before)."""
+    work, names = scratch_dir(spark, "near_real_time"), ["order_lines", "order_boms"]
+    run_cycles(spark, root, work, cut, nights_after(spark, root, names, cut), names)
+    view = LastingTable(spark, work, "order_line_view", f"{ORDER_LINE_VIEW}, {NIGHT} bigint").read()
+    return view.select(*schemas.field_names(ORDER_LINE_VIEW), F.when(F.col(NIGHT) > cut, F.col(NIGHT)).alias("refreshed_at"))

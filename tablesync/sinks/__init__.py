@@ -109,19 +109,12 @@ def _create(spark: SparkSession, table: str, location: str, df: DataFrame, parti
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
-def read_published(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
-    """The published version of a table, or ``None`` when it has never been published."""
-    if not spark.catalog.tableExists(table):
-        return None
-    return spark.table(table)
-
-
 def table_name(prefix: str) -> str:
     """A catalog table name unique to one run."""
     return f"ts_{prefix}_{uuid.uuid4().hex[:10]}"
 
 
 __all__ = [
-    "append_table", "load_days", "publish_table", "read_days", "read_extract", "read_published", "replace_days",
+    "append_table", "load_days", "publish_table", "read_days", "read_extract", "replace_days",
     "replace_table", "table_name", "write_extract",
 ]

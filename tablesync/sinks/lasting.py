@@ -3,7 +3,7 @@
 A table is a folder.  Its rows lie in parts (hash buckets of a key, or days), and a load writes only
 the parts it changes, each time into a new folder.  The load becomes visible when its records are
 appended to the log: one per load, which names the version written, the watermark and the figures
-of the run history together.  A run that dies before that leaves the table, the watermark and the
+of the run history together (``details`` has those that only some tables keep).  A run that dies before that leaves the table, the watermark and the
 history as they were, and the next one starts from there.
 
 Folders of superseded versions stay in place, so readers that still use them are not disturbed.
@@ -11,6 +11,7 @@ Folders of superseded versions stay in place, so readers that still use them are
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -25,7 +26,7 @@ from tablesync.schemas import struct_type
 PART, VERSION = "_part", "_version"
 LOG = (
     "load bigint, rows_read bigint, bad_rows bigint, status string, next_watermark bigint, "
-    "target_rows bigint, version string, parts array<struct<part:bigint,rows:bigint>>"
+    "target_rows bigint, version string, parts array<struct<part:bigint,rows:bigint>>, details map<string,bigint>"
 )
 
 
@@ -101,4 +102,14 @@ class LastingTable:
 
     def commit(self, records: Sequence[tuple]) -> None:
         """Append the records of one or more loads in a single file, which makes them visible together."""
-        self.spark.createDataFrame(records, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        named = [dict(zip(struct_type(LOG).names, r)) for r in records]
+        for record in named:
+            record["parts"] = record["parts"] and [{"part": p, "rows": n} for p, n in record["parts"]]
+        rows = self.spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(named)), f"array<struct<{LOG}>>")))
+        rows.write.mode("append").parquet(f"{self.path}/log")
+
+    def replace(self, rows: DataFrame, load: int) -> None:
+        """Replace the whole table by ``rows`` (with their part) as load number ``load``."""
+        version, parts = self.write(rows, self.state().parts)
+        total = sum(n for _, n in parts)
+        self.commit([(load, total, 0, "success", None, total, version, parts, None)])

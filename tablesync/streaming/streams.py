@@ -5,8 +5,7 @@ every micro-batch with ``foreachBatch``.  Batch functions are idempotent, so a m
 is replayed after a failure leaves the same table:
 
 * shard sinks write each batch into its own (shard, batch) partitions with dynamic overwrite;
-* table sinks publish a new version of a catalog table per batch, and the merge they apply
-  (tail replacement, keyed upsert, keep-latest) gives the same table when applied twice.
+* table sinks log each batch with what it wrote, and skip a batch that is in the log.
 
 A batch that carries several nights applies them in ascending order, so the result does not
 depend on how the files were grouped into micro-batches.
@@ -14,16 +13,18 @@ depend on how the files were grouped into micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.operators.joins import join_lines_to_bom
-from tablesync.operators.merge import replay_tails_from_delta, replay_upserts, upsert_by_key
-from tablesync.sinks import publish_table
+from tablesync.operators.loads import BAD, KeyedUpsert, TailFromDelta, load_pending
+from tablesync.sinks.lasting import LastingTable
 
+LOAD = "_load"
+#: Epoch seconds of a night have fewer bits than this.
+NIGHT_BITS = 34
 BATCH_COL = "_batch"
 
 
@@ -61,70 +62,23 @@ def read_shards(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop(BATCH_COL)
 
 
-def _current(spark: SparkSession, table: str) -> DataFrame | None:
-    return spark.table(table) if spark.catalog.tableExists(table) else None
+def stream_loads(stream: DataFrame, target: LastingTable, strategy: KeyedUpsert | TailFromDelta, checkpoint: str,
+                 night: str = "extracted_at", prepare: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None) -> StreamingQuery:
+    """Apply each micro-batch to a lasting table, its nights in ascending order.
 
-
-def stream_table(stream: DataFrame, apply: Callable[[DataFrame | None, DataFrame], DataFrame], table: str,
-                 root: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Apply each micro-batch to a catalog table with ``apply(current, batch)`` and publish the
-    result as the table's next version."""
+    ``target`` has a column ``_load``, the number of a batch and night; ``prepare`` turns a batch (with ``_load``)
+    into rows of the target.  A batch rewrites only the parts of the table that it changes, and all of it
+    is logged at once, so one that is replayed after a failure finds its loads in the log and changes nothing.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        publish_table(apply(_current(spark, table), batch), table, root)
+        rows = batch.withColumn(LOAD, F.lit(batch_id << NIGHT_BITS) + F.coalesce(F.col(night), F.lit(0)))
+        rows = prepare(rows) if prepare else rows
+        load_pending(target, rows.select(*target.schema.names, F.lit(False).alias(BAD)), strategy, night=LOAD)
 
     return _start(stream, write, checkpoint, name)
 
 
-def tail_replacement(time_col: str, night: str, columns: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Batch function of the log-tail reload: each night of the batch, in order, keeps the table's
-    rows below the night's earliest time and appends the night (a night without times keeps
-    every dated row).  The stored table counts as a night before all others (nights are
-    non-negative epochs)."""
-
-    def apply(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select(*columns, night)
-        if current is not None:
-            before_all = F.lit(-1).cast(batch.schema[night].dataType)
-            rows = current.select(*columns).withColumn(night, before_all).unionByName(rows)
-        return replay_tails_from_delta(rows, time_col, night).select(*columns)
-
-    return apply
-
-
-def keep_latest(key: str, order: Sequence[str], columns: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Batch function of a latest-row replica: one row per key, the greatest by ``order`` (then
-    by the remaining columns).  A row older than the stored one is refused, so files that arrive
-    out of order cannot roll the replica back."""
-
-    def apply(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select(*columns)
-        if current is not None:
-            rows = current.select(*columns).unionByName(rows)
-        rest = [c for c in columns if c not in (key, *order)]
-        best = F.max(F.struct(*order, *rest)).alias("_best")
-        return rows.groupBy(key).agg(best).select(key, "_best.*").select(*columns)
-
-    return apply
-
-
-def stream_join_view(stream: DataFrame, bom: Callable[[SparkSession], DataFrame], table: str, root: str,
-                     checkpoint: str, night: str = "extracted_at", name: str | None = None) -> StreamingQuery:
-    """Keep the derived order-line table current as order-line changes arrive.
-
-    Every micro-batch re-reads the BOM table (``bom(spark)``), joins the batch's latest line rows
-    to it and upserts the result by line id.
-    """
-
-    def apply(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        latest = replay_upserts(batch, ["orderlineid"], night)
-        delta = join_lines_to_bom(latest, bom(batch.sparkSession))
-        return delta if current is None else upsert_by_key(current, delta, ["orderlineid"])
-
-    return stream_table(stream, apply, table, root, checkpoint, name)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` stream to consume everything, surfacing its failure."""
     query.awaitTermination()

@@ -1,4 +1,4 @@
-"""The one-pass replay forms against a brute-force fold that applies night after night, on small
+"""The one-pass replay against a brute-force fold that applies night after night, on small
 hand-built histories with nulls, repeated rows and repeated keys."""
 
 
@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from tablesync.operators.merge import (
     append_and_compact,
     replace_tail_from_delta,
-    replace_tail_from_mark,
-    replace_versions,
-    replay_tails_from_delta,
-    replay_tails_from_mark,
     replay_upserts,
-    replay_versions,
     restate_slices,
     upsert_by_key,
 )
@@ -68,12 +63,6 @@ def test_null_delta_key_never_matches(spark):
     assert bag(upsert_by_key(target, delta, ["k"]).collect()) == bag([(None, "old"), (1, "old"), (None, "new")])
 
 
-def test_replayed_tails_equal_night_by_night_tails(spark, history):
-    expected = fold(spark, history, lambda t, d, n: replace_tail_from_delta(t, d, "t"))
-    got = replay_tails_from_delta(history, "t", "n").drop("n")
-    assert bag(got.collect()) == bag(expected.collect())
-
-
 def test_tail_replacement_is_idempotent_for_a_dated_delta(spark, history):
     target = history.where("n < 5").drop("n")
     delta = history.where("n = 5").drop("n")
@@ -81,28 +70,6 @@ def test_tail_replacement_is_idempotent_for_a_dated_delta(spark, history):
     assert bag(replace_tail_from_delta(once, delta, "t").collect()) == bag(once.collect())
 
 
-def test_replayed_marks_equal_night_by_night_marks(spark, history):
-    def mark_of(prev):
-        return (prev - 1) if prev is not None else -100
-
-    state = {"prev": None}
-
-    def apply(t, d, n):
-        out = replace_tail_from_mark(t, d, "t", mark_of(state["prev"]))
-        state["prev"] = n
-        return out
-
-    expected = fold(spark, history, apply)
-    got = replay_tails_from_mark(history, "t", F.col("n") - 1, "n").drop("n")
-    assert bag(got.collect()) == bag(expected.collect())
-
-
-def test_replayed_versions_equal_night_by_night_versions(spark, history):
-    expected = fold(spark, history, lambda t, d, n: replace_versions(t, d, ["k"]))
-    got = replay_versions(history, ["k"], "n")
-    assert bag(got.collect()) == bag(expected.collect())
-
-
 def test_compaction_groups_nulls_together(spark):
     rows = spark.createDataFrame([(1, None, 5), (1, None, 7), (1, "A", None), (1, "a", 3)], "c long, name string, last long")
     got = append_and_compact(None, rows, ["c", "name"], "last")

@@ -4,16 +4,16 @@ import os
 
 import pytest
 
-from tablesync.plans import catalog, events, orders, replica, runs
+from tablesync.plans import catalog, events, ledger, orders, replica, runs
 from tablesync.plans import documents
 from tablesync.plans.oracles import ORACLE_SQL
 
 from helpers import bag, duckdb_rows
 
 JOBS = {
-    "order_header_incremental_load": orders.order_header_incremental_load,
-    "order_line_incremental_load": orders.order_line_incremental_load,
-    "order_bom_incremental_load": orders.order_bom_incremental_load,
+    "order_header_incremental_load": ledger.order_header_incremental_load,
+    "order_line_incremental_load": ledger.order_line_incremental_load,
+    "order_bom_incremental_load": ledger.order_bom_incremental_load,
     "order_line_group_replace": orders.order_line_group_replace,
     "order_source_scan": orders.order_source_scan,
     "changed_orders_since": orders.changed_orders_since,
@@ -28,7 +28,7 @@ JOBS = {
     "deals_with_changed_offers": catalog.deals_with_changed_offers,
     "deal_full_refresh": catalog.deal_full_refresh,
     "deal_snapshot_history": catalog.deal_snapshot_history,
-    "location_log_tail_load": catalog.location_log_tail_load,
+    "location_log_tail_load": ledger.location_log_tail_load,
     "mail_event_decode_load": events.mail_event_decode_load,
     "watermark_resolution": runs.watermark_resolution,
     "dataset_spec_validation": runs.dataset_spec_validation,
