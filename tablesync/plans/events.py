@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync import schemas
 from tablesync.functions.jsonkeys import normalised_keys, parse_properties, property_by_key
 from tablesync.operators.quality import passing_nights
 from tablesync.operators.reshape import decode_event_variants
 from tablesync.session import scratch_dir
 from tablesync.sinks import load_days
+from tablesync.sources.archives import read_zipped_csv
+from tablesync.sources.files import bind_fields
 from tablesync.sources.tables import read_table
 
 # Properties kept from each product-analytics event, by normalised key, with their types.
@@ -115,3 +118,34 @@ def mail_event_decode_load(spark: SparkSession, root: str) -> DataFrame:
     ``file_date`` shard, so a rerun does not duplicate a day."""
     decoded = decode_mail_events(read_table(spark, root, "mail_events"))
     return load_days(decoded, scratch_dir(spark, "mail_events") + "/mail_events", "file_date").select(*MAIL_EVENT_COLUMNS)
+
+
+# --- zipped vendor files ------------------------------------------------------------------------
+
+def archive_day(archive: Column) -> Column:
+    """The date in an archive's name, such as ``keys_20260701.zip``."""
+    return F.to_date(F.regexp_extract(archive, r"([0-9]{8})\.zip$", 1), "yyyyMMdd")
+
+
+def read_event_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged e-mail events of the daily archives below ``folder``; an empty field is null."""
+    records = read_zipped_csv(spark, folder, "events_*").withColumn("file_date", archive_day(F.col("archive")))
+    return bind_fields(records, schemas.without(schemas.MAIL_EVENTS, "file_date"), keep=("file_date",))
+
+
+def load_mailing_keys(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load the mailing keys of the daily archives below ``folder`` into ``table``, a shard per day.
+
+    The keys give each issue of a mailing its name and subject line.  The header is skipped, fields are bound
+    by position and an empty one is null.  A day with a record that is short, long or has a bad number loads
+    nothing.  Days without an archive keep their shard.
+    """
+    fields = schemas.struct_type(schemas.MAILING_KEYS).fields
+    records = read_zipped_csv(spark, folder, "mailing_keys_*").where("record_no > 1").withColumn("file_date", archive_day(F.col("archive")))
+    bad = F.size("fields") != len(fields)
+    for i, f in enumerate(fields):
+        text = F.nullif(F.get("fields", F.lit(i)), F.lit(""))
+        bad = bad | (text.isNotNull() & text.try_cast(f.dataType).isNull())
+    good = passing_nights(records.withColumn("_bad", bad), F.col("_bad"), 0, night="file_date")
+    keys = bind_fields(good, schemas.MAILING_KEYS, keep=("file_date",))
+    return load_days(keys, table, "file_date").select("file_date", *keys.drop("file_date").columns)

@@ -47,6 +47,7 @@ MAIL_EVENTS = (
     "resultcode_ip string, mimetype_part string, email_redirect string, sendtime_url string, "
     "eid_clicktime string, txid string, amount string, items_val2 string, val3 string, val4 string"
 )
+MAILING_KEYS = "issueid string, issuename string, timesent bigint, mailing_id bigint, subject string, mailing_name string"
 REPORT_FILES = "file_name string, line_no bigint, line string"
 LANDED_DOCS = "collection string, extracted_at bigint, doc string"
 RUN_HISTORY = (
