@@ -20,10 +20,10 @@ Conversion rules:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -43,9 +43,18 @@ WHOLE_DECIMAL_TEXT = r"^-?[0-9]+\.0*$"
 EXPONENT_TEXT = r"^-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
 
 
-def is_json_object(text: Column) -> Column:
+def parse_typed(text: Column) -> Column:
+    """The text as a variant, which knows its JSON types; null if it is not JSON.
+
+    Of a repeated key the last value counts.  Spark takes that from a setting of the session alone.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
+
+
+def is_object(text: Column, typed: Column) -> Column:
     """True when the text is a JSON object (not an array, scalar or malformed text)."""
-    return F.json_object_keys(text).isNotNull()
+    return F.coalesce(typed.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def _long_of(u: Column) -> Column:
@@ -142,21 +151,22 @@ def _convert_parsed(parsed: Column, typed: Column, dtype: DataType, path: str) -
 
 
 def conform_frame(df: DataFrame, text_col: str, schema: str | StructType, keep: Sequence[str] = (),
-                  errors_col: str = "_errors") -> DataFrame:
+                  errors_col: str = "_errors", flags: Mapping[str, str] | None = None) -> DataFrame:
     """Parse a JSON text column against a declared schema, one column per top-level field.
 
     The text is parsed twice, for the raw text of every leaf and for its JSON type; conversions
     then run over those parsed columns in a second projection, so none re-parses the document.  The
     ``errors_col`` array names every field whose value did not convert, ``$`` when the text is
-    not a JSON object.  Unknown fields are dropped and missing ones are null.
+    not a JSON object.  Unknown fields are dropped and missing ones are null.  ``flags`` names
+    further columns that say whether a field is there and not null, and under ``$`` whether the text is an object.
     """
     dtype = struct_type(schema) if isinstance(schema, str) else schema
     parsed = df.select(
         *keep,
         F.from_json(F.col(text_col), text_schema(dtype)).alias("_parsed"),
-        F.try_parse_json(text_col).alias("_typed"),
-        is_json_object(F.col(text_col)).alias("_is_object"),
-    )
+        parse_typed(F.col(text_col)).alias("_typed"),
+        F.col(text_col).alias("_text"),
+    ).withColumn("_is_object", is_object(F.col("_text"), F.col("_typed")))
     cols, checks = [], []
     for f in dtype.fields:
         typed = F.try_variant_get("_typed", f"$['{f.name}']", "variant")
@@ -167,7 +177,8 @@ def conform_frame(df: DataFrame, text_col: str, schema: str | StructType, keep:
         F.when(~F.col("_is_object"), F.lit("$")),
         *[F.when(F.col("_is_object") & b, F.lit(p)) for p, b in checks],
     ))
-    return parsed.select(*keep, *cols, errors.alias(errors_col))
+    there = [(F.col("_is_object") if f == "$" else F.col("_parsed").getField(f).isNotNull()).alias(c) for c, f in (flags or {}).items()]
+    return parsed.select(*keep, *cols, errors.alias(errors_col), *there)
 
 
 def conform(text: Column, schema: str | StructType) -> Conformed:
@@ -179,8 +190,7 @@ def conform(text: Column, schema: str | StructType) -> Conformed:
         errors = F.array_compact(F.array(*[F.when(b, F.lit(p or "$")) for p, b in checks]))
         return F.struct(F.when(read["is_object"], value).alias("value"), errors.alias("errors"))
 
-    parsed = F.struct(
-        F.from_json(text, text_schema(dtype)).alias("parsed"), F.try_parse_json(text).alias("typed"), is_json_object(text).alias("is_object"),
-    )
+    typed = parse_typed(text)
+    parsed = F.struct(F.from_json(text, text_schema(dtype)).alias("parsed"), typed.alias("typed"), is_object(text, typed).alias("is_object"))
     both = F.transform(F.array(parsed), convert)[0]
     return Conformed(both["value"], both["errors"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablesync import schemas
 from tablesync.functions.times import local_text_to_epoch_ms, report_day
-from tablesync.functions.values import conform, conform_frame, is_json_object, to_long
+from tablesync.functions.values import conform, conform_frame, parse_typed, to_long
 from tablesync.operators.merge import replay_upserts, union_all
 from tablesync.operators.quality import night_budget, passing_nights
 from tablesync.operators.reshape import flatten_repeated
@@ -39,23 +39,11 @@ def _fields(ddl: str) -> list[str]:
     return schemas.field_names(ddl)
 
 
-def _reason(doc: Column, required_raw: Column | None, errors: Column) -> Column:
-    reason = F.when(~is_json_object(doc), F.lit(NOT_JSON))
-    if required_raw is not None:
-        reason = reason.when(required_raw.isNull(), F.lit(MISSING_REQUIRED))
-    return reason.when(F.size(errors) > 0, F.lit(BAD_VALUE))
-
-
 def read_documents(docs: DataFrame, ddl: str, required: str | None = None) -> DataFrame:
     """Typed documents with ``extracted_at``, the raw ``doc`` and ``_reason`` (null when good)."""
-    keep = [NIGHT, "doc"]
-    if required:
-        docs = docs.withColumn("_required", F.from_json("doc", f"`{required}` string").getField(required))
-        keep.append("_required")
-    typed = conform_frame(docs, "doc", ddl, keep=keep)
-    required_raw = F.col("_required") if required else None
-    out = typed.withColumn("_reason", _reason(F.col("doc"), required_raw, F.col("_errors"))).drop("_errors")
-    return out.drop("_required") if required else out
+    typed = conform_frame(docs, "doc", ddl, keep=[NIGHT, "doc"], flags={"_is_object": "$", "_complete": required or "$"})
+    reason = F.when(~F.col("_is_object"), F.lit(NOT_JSON)).when(~F.col("_complete"), F.lit(MISSING_REQUIRED))
+    return typed.withColumn("_reason", reason.when(F.size("_errors") > 0, F.lit(BAD_VALUE))).drop("_errors", "_is_object", "_complete")
 
 
 # --- customers ----------------------------------------------------------------------------------
@@ -166,7 +154,7 @@ def payment_routes(docs: DataFrame) -> dict[int, DataFrame]:
     Only the exact text ``"1"``, ``"2"`` or ``"3"`` routes; numbers, other text and null are
     dropped.  Each route parses ``gatewayResponse`` with its own layout.
     """
-    v = F.try_parse_json("doc")
+    v = parse_typed(F.col("doc"))
     mode_value = F.try_variant_get(v, "$.paymentMode", "string")
     mode_is_text = F.schema_of_variant(F.try_variant_get(v, "$.paymentMode", "variant")) == F.lit("STRING")
     env = F.from_json("doc", "createdAt string, orderId string, gatewayResponse string")

@@ -63,3 +63,16 @@ def test_json_types_decide(spark):
 def test_whole_numbers_up_to_the_greatest_bigint(spark):
     rows = run(spark, ['{"n": 9.1e18}', '{"n": 9.3e18}', '{"n": 1.5e0}', '{"n": -2E3}'])
     assert [(r["n"], r["_errors"]) for r in rows] == [(9_100_000_000_000_000_000, []), (None, ["n"]), (None, ["n"]), (-2000, [])]
+
+
+def test_a_repeated_key_harms_no_other_field(spark):
+    row, known = run(spark, ['{"id":"a","x0":1,"x0":2,"ok":true}', '{"id":"a","id":"b","n":"7"}'])
+    assert (row["id"], row["ok"], row["_errors"]) == ("a", True, [])
+    assert (known["id"], known["n"], known["_errors"]) == ("b", 7, [])
+
+
+def test_documents_say_why_they_are_refused(spark):
+    docs = ['{"id":"a"}', '{"id":null,"n":"x"}', '{"n":1}', '{"id":"a","n":"x"}', '["id"]', '{"id":', '"id"', None, ' {"id":{"$oid":"q"}} ']
+    df = spark.createDataFrame([(1, d) for d in docs], "extracted_at long, doc string")
+    got = [r["_reason"] for r in read_documents(df, SCHEMA, required="id").collect()]
+    assert got == [None, "missing_required", "missing_required", "bad_value", "not_json", "not_json", "not_json", "not_json", None]
