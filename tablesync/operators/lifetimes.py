@@ -67,12 +67,15 @@ def compacted(rows: DataFrame, keys: Sequence[str], max_col: str, night: str) ->
     return both.withColumn(UNTIL, F.lit(None).cast("bigint"))
 
 
-def net_changes(rows: DataFrame, night: str) -> DataFrame:
-    """Per load: ``appended`` and ``removed`` rows."""
+def net_changes(rows: DataFrame, night: str, by: Sequence[str] = (), keys: Sequence[str] = ()) -> DataFrame:
+    """Per load, and per value of the columns ``by``: ``appended`` and ``removed`` rows, and how many
+    distinct ``keys`` the removed ones had."""
+    key = F.struct(*keys) if keys else F.lit(None)
     ends = F.explode(F.array(
         F.struct(F.col(night).alias("load"), F.lit(1).alias("appended"), F.lit(0).alias("removed")),
         F.struct(F.col(UNTIL).alias("load"), F.lit(0).alias("appended"), F.lit(1).alias("removed")),
     ))
-    return rows.select(ends.alias("e")).select("e.*").where("load IS NOT NULL").groupBy("load").agg(
-        F.sum("appended").alias("appended"), F.sum("removed").alias("removed"),
+    changes = rows.select(ends.alias("e"), *by, key.alias("key")).select("e.*", *by, "key").where("load IS NOT NULL")
+    return changes.groupBy("load", *by).agg(
+        F.sum("appended").alias("appended"), F.sum("removed").alias("removed"), F.count_distinct(F.when(F.col("removed") == 1, F.col("key"))).alias("keys"),
     )

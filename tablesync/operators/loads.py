@@ -80,6 +80,26 @@ class KeepLatest(KeyedUpsert):
         return rows.groupBy(*self.keys).agg(best).select(*self.keys, "_best.*").withColumn(UNTIL, F.lit(None).cast("bigint"))
 
 
+@dataclass(frozen=True)
+class SliceRestate(KeyedUpsert):
+    """Every slice (``keys``) that comes again is replaced; the table lies in months of ``date_col``.
+
+    The log's details say for each value of ``by`` how many rows a load appended and removed, and from how many slices.
+    """
+
+    date_col: str = ""
+    by: str = ""
+
+    def part(self) -> Column:
+        return F.year(self.date_col) * 12 + F.month(self.date_col)
+
+    def details(self, rows: DataFrame, night: str) -> dict[int, dict[str, int]]:
+        found: dict[int, dict[str, int]] = {}
+        for r in net_changes(rows, night, [self.by], self.keys).collect():  # a row per load and value
+            found.setdefault(r["load"], {}).update({f"{r[self.by]} {c}": r[c] for c in ("appended", "removed", "keys")})
+        return found
+
+
 @dataclass(frozen=True)
 class TailFromDelta:
     """A log in days whose tail from a night's earliest time on is replaced."""
@@ -137,7 +157,7 @@ def applied(target: LastingTable, pending: DataFrame, strategy: KeyedUpsert | Ta
         F.collect_set(F.when(good, strategy.part().cast("bigint"))).alias("parts"),  # as many as a night has days or buckets
     ).collect(), key=lambda n: n["load"])
     loading = [n for n in nights if n["bad_rows"] <= budget]
-    version, parts, changes = None, [], {}
+    version, parts, changes, details = None, [], {}, {}
     if loading:
         reached = strategy.reached(loading, state)
         refused = [n["load"] for n in nights if n["bad_rows"] > budget]
@@ -145,6 +165,7 @@ def applied(target: LastingTable, pending: DataFrame, strategy: KeyedUpsert | Ta
         rows = strategy.lifetimes(target.read(state, reached).unionByName(new), night, loading, state)
         if len(loading) > 1:  # else the parts written say it all
             changes = {r["load"]: r["appended"] - r["removed"] for r in net_changes(rows, night).collect()}
+        details = strategy.details(rows, night) if isinstance(strategy, SliceRestate) else {}
         version, parts = target.write(rows.where(F.col(UNTIL).isNull()).withColumn(PART, strategy.part()), reached)
     after = State(parts={**state.parts, **{p: (version, n) for p, n in parts}}).rows
     held, success, records = state.rows, state.last_success, []
@@ -154,6 +175,6 @@ def applied(target: LastingTable, pending: DataFrame, strategy: KeyedUpsert | Ta
             success, held = n["load"], after if last else held + changes.get(n["load"], 0)
         records.append((
             n["load"], n["rows_read"], n["bad_rows"], "success" if ok else "failed", watermark_after(success) if night == NIGHT else None,
-            held, version if last else None, parts if last else None, None,
+            held, version if last else None, parts if last else None, details.get(n["load"]),
         ))
     return records

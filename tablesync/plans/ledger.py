@@ -13,10 +13,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync import schemas
+from tablesync.operators.lifetimes import UNTIL, until_replaced
 from tablesync.operators.loads import BAD, NIGHT, Compaction, KeyedUpsert, TailFromDelta, TailFromMark, VersionReplace, load_pending
 from tablesync.operators.merge import union_all
 from tablesync.operators.quality import bad_rows_flag
@@ -144,6 +145,21 @@ def customer_document_load(spark: SparkSession, root: str) -> DataFrame:
     return current_table(spark, root, "customer")
 
 
+def customer_document_load_nightly(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer document that a night brought into the table, with the night that replaced it and
+    the night's entry in the run history; a refused night has one row without a customer."""
+    log = load_dataset(spark, root, "customer").log()
+    number = F.row_number().over(Window.orderBy("load")).cast("bigint")  # one row per night
+    entries = log.select(
+        number.alias("job_id"), F.col("load").alias(NIGHT), F.col("status").alias("load_status"), F.col("bad_rows").alias("bad_docs"), "next_watermark",
+    )
+    columns = DATASETS["customer"].columns
+    docs = documents.customer_documents(spark, root).select(*columns, NIGHT)
+    loaded = docs.join(F.broadcast(entries.where("load_status = 'success'").select(NIGHT)), NIGHT, "left_semi")
+    rows = until_replaced(loaded, ["customerId"], NIGHT).withColumnRenamed(UNTIL, "replaced_at")
+    return entries.join(rows, NIGHT, "left").select(*entries.columns, *columns, "replaced_at")
+
+
 def merchant_edit_load(spark: SparkSession, root: str) -> DataFrame:
     """Nightly upsert of merchant edit requests by merchant and request time, compared column by
     column; a null key part never matches, and each request's change list stays intact."""

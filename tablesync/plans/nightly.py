@@ -8,15 +8,17 @@ Spark driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablesync.operators.audit import planned_stage_status, resolve_watermarks, stamp_run_history
+from tablesync.operators.audit import planned_stage_status
+from tablesync.operators.quality import LoadRefused
 from tablesync.plans import catalog, documents, events, ledger, reports
-from tablesync.plans.runs import RUN_END, RUN_START
-from tablesync.sources.tables import read_table
+from tablesync.plans.extraction import delta_extracts, record_tasks
+from tablesync.plans.runs import RUN_END, RUN_START, specs
 
 # The load job of each configured dataset.
 LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -41,36 +43,34 @@ LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def run_loads(spark: SparkSession, root: str, plan: list[tuple[str, str]], start: int, end: int) -> list[tuple]:
-    """Run the planned load of every dataset; returns (data_object, etl_task, status, start, end)."""
-    tasks = []
-    for dataset, status in plan:
-        if status != "run":
-            tasks.append((dataset, "load", status, start, end))
-            continue
-        loader = LOADERS.get(dataset)
-        if loader is None:
-            tasks.append((dataset, "load", "skipped", start, end))
-            continue
-        try:
-            loader(spark, root).count()
-            tasks.append((dataset, "load", "success", start, end))
-        except Exception:
-            tasks.append((dataset, "load", "failed", start, end))
-    return tasks
+def run_load(spark: SparkSession, root: str, dataset: str) -> str:
+    """Run a dataset's load to its end; returns its task status.  The cause of a failure goes to the log."""
+    loader = LOADERS.get(dataset)
+    if loader is None:
+        return "skipped"
+    try:
+        loader(spark, root).count()
+    except (LoadRefused, PySparkException) as cause:
+        logging.getLogger(__name__).error("load of %s failed: %s", dataset, cause)
+        return "failed"
+    return "success"
 
 
 def nightly_warehouse_run(spark: SparkSession, root: str, start: int = RUN_START, end: int = RUN_END) -> DataFrame:
-    """The whole nightly run over the landed tables; returns the stamped run-history rows, one
-    per dataset stage, ready to append to the run history."""
-    specs = read_table(spark, root, "dataset_specs")
-    history = read_table(spark, root, "run_history")
-    marks = resolve_watermarks(specs, history, start)
-    stages = planned_stage_status(specs).join(marks.select("dataset"), on="dataset", how="inner")
-    rows = stages.orderBy("dataset", "etl_task").collect()
-    plan = [(r["dataset"], r["status"]) for r in rows if r["etl_task"] == "load"]
-    others = [(r["dataset"], r["etl_task"], "success" if r["status"] == "run" else r["status"], start, end)
-              for r in rows if r["etl_task"] != "load"]
-    tasks = others + run_loads(spark, root, plan, start, end)
-    frame = spark.createDataFrame(tasks, "data_object string, etl_task string, status string, start long, end long")
-    return stamp_run_history(history, frame, start, end).orderBy("data_object", F.col("etl_task"))
+    """The whole nightly run over the landed tables: extract every dataset that is due from its own
+    watermark, then transform and load it.
+
+    Returns the run's tasks as appended to the run history, one per dataset stage.  Transforming is part of a dataset's load job, so both have one outcome.
+    """
+    planned = {(r["dataset"], r["etl_task"]): r["status"] for r in planned_stage_status(specs(spark, root)).collect()}
+    exported = {r["dataset"]: r["status"] for r in delta_extracts(spark, root, start).collect()}
+    tasks = []
+    for dataset in sorted({d for d, _ in planned}):
+        export, transform, load = (planned[dataset, task] for task in ("export", "transform", "load"))
+        if export == "run":
+            export = "success" if dataset in exported else "skipped"
+        if load == "run":
+            load = run_load(spark, root, dataset)
+        tasks += [(dataset, "export", export), (dataset, "transform", load if transform == "run" else transform), (dataset, "load", load)]
+    frame = spark.createDataFrame([(*t, start, end) for t in tasks], "data_object string, etl_task string, status string, start long, end long")
+    return record_tasks(spark, root, frame, start, end).orderBy("data_object", "etl_task")

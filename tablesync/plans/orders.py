@@ -7,7 +7,7 @@ job's result.  The nightly loads themselves are in ``plans.ledger``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync import schemas
@@ -121,6 +121,26 @@ def order_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def validity_spans(extracts: DataFrame, key: str, night: str = NIGHT) -> DataFrame:
+    """Each row of a keyed table with the times between which extracts of its key held it unchanged.
+
+    ``valid_from`` is the first such extract and ``valid_to`` the key's next one after them (null: it still
+    holds).  Extracts without the key change nothing.  Repeated rows count once.
+    """
+    columns = [c for c in extracts.columns if c != night]
+    of_key = Window.partitionBy(key).orderBy(night)
+    taken = extracts.select(key, night).distinct().select(key, night, F.row_number().over(of_key).alias("_n"), F.lead(night).over(of_key).alias("_next"))
+    rows = extracts.distinct().join(taken, [key, night])
+    run = F.col("_n") - F.row_number().over(Window.partitionBy(*columns).orderBy(night))  # the same while no extract is skipped
+    ends = F.max(F.struct(night, "_next"))["_next"]
+    return rows.withColumn("_run", run).groupBy(*columns, "_run").agg(F.min(night).alias("valid_from"), ends.alias("valid_to")).drop("_run")
+
+
+def order_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each order with the extracts between which the warehouse held it."""
+    return validity_spans(headers(spark, root), "orderid")
+
+
 def order_local_times(spark: SparkSession, root: str) -> DataFrame:
     """Order epochs as business-zone dates and 12-hour clock times."""
     src = source_headers(headers(spark, root))
