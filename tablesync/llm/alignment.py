@@ -14,7 +14,6 @@ blocks.  A block hands on each of its id pairs once and gets the pair's total ba
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from array import array
@@ -29,10 +28,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.packing import PIECE
 from tablesync.llm.relevance import squeeze, stretch
 from tablesync.llm.shingles import slices
 from tablesync.llm.staging import read_documents, saved
+from tablesync.llm.tokens import byte_level
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text in a block, about, and of texts aligned together.
@@ -49,37 +48,12 @@ class Tokenizer(NamedTuple):
 
 @lru_cache(maxsize=4)
 def byte_level_tokenizer(path: str) -> Tokenizer:
-    """A byte-level BPE vocabulary in the format of the ``tokenizers`` library; it sees a space before each text.
-
-    ``tiktoken`` gives the same ids several times faster, but stops at a million blanks in a row;
-    ``tokenizers`` then encodes the text.
-    """
-    import tiktoken
-    from tokenizers import Tokenizer as Exact
-
-    with open(path, encoding="utf-8") as f:
-        described = json.load(f)
-    special = {t["content"] for t in described["added_tokens"]}
-    # A byte is written as the character of its own number if that is visible, else as one from 256 on.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
-    ranks = {bytes(letters[c] for c in token): k for token, k in described["model"]["vocab"].items() if token not in special}
-    fast = tiktoken.Encoding(os.path.basename(path), pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
-    exact = Exact.from_file(path)
-    exact.encode_special_tokens = True
-
-    def encode(text: str) -> list[int]:
-        try:
-            return fast.encode_ordinary(" " + text)
-        except BaseException as stopped:
-            if type(stopped).__name__ != "PanicException":
-                raise
-            return exact.encode(" " + text, add_special_tokens=False).ids
-
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for piece, k in ranks.items():
+    """A byte-level BPE vocabulary, which sees a space before each text."""
+    vocabulary = byte_level(path)
+    pieces = [b""] * (max(vocabulary.ranks.values()) + 1)
+    for piece, k in vocabulary.ranks.items():
         pieces[k] = piece
-    return Tokenizer(lambda texts: [encode(x) for x in texts], pieces)
+    return Tokenizer(lambda texts: [vocabulary.encode(" " + x) for x in texts], pieces)
 
 
 @lru_cache(maxsize=4)

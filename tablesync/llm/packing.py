@@ -10,7 +10,6 @@ the few pieces that are left.  Spark then deals the pieces to the places of this
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -24,25 +23,15 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.numbering import numbered
 from tablesync.llm.staging import read_documents, saved
+from tablesync.llm.tokens import byte_level
 
 ROOM = 2048
 #: Id that ends each document.
 END = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
+VOCABULARY = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def load_encoding(path: str):
-    """The byte-level BPE vocabulary of a rank file."""
-    import tiktoken
-
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PIECE, mergeable_ranks=ranks, special_tokens=SPECIAL)
-
-
 def cut(n: int, room: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``n`` ids: full ones, only the first may be shorter."""
     first = n % room or room
@@ -53,11 +42,11 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, room: int = ROOM) -> Data
     """One row per piece of each document's ids, which end with an id of 0 (null text: only that)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
+        encoding = byte_level(vocabulary, special=True)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END], "<u4").tobytes()
+                ids = np.array([*encoding.encode(text.as_py() or ""), END], "<u4").tobytes()
                 for k, (start, length) in enumerate(cut(len(ids) // 4, room)):
                     out.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             columns = zip(*out) if out else [[]] * 5

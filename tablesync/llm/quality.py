@@ -133,14 +133,15 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     One row per input row, repeated rows included; other columns are ignored and an empty table
     gives an empty result.  A document with fewer than 50 words, or mostly repeated ones, fails
-    whatever the votes say.
+    whatever the votes say; the rules are judged on the others, so that these failures do not pass for
+    the one kind of bad document.
     """
     counts = saved(text_counts(docs), "counts")
     votes = rules()
     names = list(votes)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     voted = counts.withColumns(votes)
-    weights, prior = estimate_rules(voted, names)
+    weights, prior = estimate_rules(voted.where(~failed), names)
     return voted.select(
         *counts.columns, failed.alias("base_failed"), evidence(weights, prior).alias("p_good"),
     ).withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= least))

@@ -89,6 +89,11 @@ def test_packed_documents_round_trip(odd_documents, vocabulary):
     assert sum(r["length"] for r in rows) == sum(len(ids[r["doc_id"]]) for r in odd_documents.collect())
 
 
+def test_millions_of_blanks_are_packed(documents, vocabulary):
+    rows = pack_documents(documents([(1, " " * 3_000_000), (2, "x")]), vocabulary).collect()
+    assert sum(r["length"] for r in rows if r["doc_id"] == 1) > 1000 and sum(r["doc_id"] == 2 for r in rows) == 1
+
+
 def test_empty_tables(documents, vocabulary):
     none = documents([(1, "x")]).limit(0)
     assert mix_sources(none).count() == shard_rows(none.select("doc_id")).count() == pack_documents(none, vocabulary).count() == 0

@@ -37,6 +37,16 @@ def test_quality_counts_and_verdicts(documents, odd_documents, prose):
     assert judge_quality(documents([(1, "x")]).limit(0)).count() == 0
 
 
+def test_short_and_repetitive_documents_do_not_hide_symbols(documents, prose):
+    fine = [" ".join(w + "." * (k % 12 == 0) for k, w in enumerate(prose(s, 120))) for s in range(80)]
+    short = [" ".join(prose(s, 9)) for s in range(100, 160)]
+    repetitive = ["\n".join([" ".join(prose(s, 6))] * 30) for s in range(200, 260)]
+    ridden = [" ".join(w + "$#$#$" for w in prose(s, 120)) for s in range(300, 312)]
+    got = {r["doc_id"]: r for r in judge_quality(documents(list(enumerate(fine + short + repetitive + ridden)))).collect()}
+    assert all(got[k]["kept"] for k in range(80)) and not any(got[k]["kept"] for k in range(80, 212))
+    assert not any(got[k]["base_failed"] for k in range(200, 212))
+
+
 def test_toxicity_finds_altered_insults(documents, odd_documents, prose):
     """The insults are made-up words; held-out ones have characters put in or spaced out."""
     insults, rng = ["qworbel", "zkrantig", "vhupstok"], random.Random(1)
