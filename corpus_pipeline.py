@@ -7,20 +7,43 @@ hold go, sources are mixed to their target weights, and what is left is packed i
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm import mixing, neardup, packing, passages, toxicity
-from tablesync.llm.staging import read_documents, saved
+from tablesync.llm.staging import read_documents, remove_saved, saved, written
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Tables that the latest stage wrote on its way to its result.
+on_the_way: list[str] = []
 
+
+def stage(work: Stage) -> Stage:
+    """A stage starts when the result of the one before is written, so what that one wrote on its way goes."""
+
+    @wraps(work)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove_saved(spark, on_the_way)
+        known = set(written)
+        try:
+            return work(spark, docs, sf_dir)
+        finally:
+            on_the_way[:] = [path for path in written if path not in known]
+
+    return run_stage
+
+
+@stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half; the scores are learned from the labels in ``sf_dir``."""
     model = toxicity.fit_toxicity(toxicity.labelled_documents(read_documents(spark, sf_dir), spark, sf_dir))
     return model.score(docs.select(F.struct("*").alias("row"), "text")).where("score < 0.5").select("row.*")
 
 
+@stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class, that with the smallest doc_id; repeated rows count once."""
     unnamed = F.pmod(F.xxhash64("text"), F.lit(2**61)) + 2**62  # stands in for a null doc_id
@@ -29,16 +52,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keyed.drop("text").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
+@stage
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier one holds."""
     return passages.remove_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@stage
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or twice."""
     return mixing.apply_mix(docs)
 
 
+@stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2048 tokens."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
@@ -55,7 +81,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order on the documents in ``sf_dir``; each stage's result is written and read again."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+    docs, before = read_documents(spark, sf_dir), []
+    for name, work in STAGES:
+        docs = saved(work(spark, docs, sf_dir), name)
+        remove_saved(spark, before)
+        before = [written[-1]]
     return docs
