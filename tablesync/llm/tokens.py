@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 #: How texts are cut into words before merging.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,8 +19,8 @@ class ByteLevel:
 
     def __init__(self, path: str, special: bool):
         import tiktoken
-        from tokenizers import Tokenizer
 
+        self.path, self.special = path, special
         with open(path, encoding="utf-8") as f:
             described = json.load(f)
         names = {t["content"]: t["id"] for t in described["added_tokens"]}
@@ -29,8 +29,14 @@ class ByteLevel:
         letters = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
         self.ranks = {bytes(letters[c] for c in token): k for token, k in described["model"]["vocab"].items() if token not in names}
         self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=PIECE, mergeable_ranks=self.ranks, special_tokens=names if special else {})
-        self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = not special
+
+    @cached_property
+    def exact(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = not self.special
+        return tokenizer
 
     def encode(self, text: str) -> list[int]:
         try:
