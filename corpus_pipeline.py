@@ -19,14 +19,20 @@ from tablesync.llm.staging import read_documents, remove_saved, saved, written
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 #: Tables that the latest stage wrote on its way to its result.
 on_the_way: list[str] = []
+#: Texts can be long, so that Spark's usual 10,000 rows at once would take much of an executor's memory.
+ROWS_AT_ONCE = 1000
 
 
 def stage(work: Stage) -> Stage:
-    """A stage starts when the result of the one before is written, so what that one wrote on its way goes."""
+    """A stage starts when the result of the one before is written, so what that one wrote on its way goes.
+
+    The session keeps handing ``ROWS_AT_ONCE`` rows at a time to Python.
+    """
 
     @wraps(work)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         remove_saved(spark, on_the_way)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
         known = set(written)
         try:
             return work(spark, docs, sf_dir)
