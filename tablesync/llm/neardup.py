@@ -4,8 +4,9 @@ Documents are bags of five-word shingles.  Their similarity is the weighted Jacc
 shingles over all shingles, repeats counted.  A signature keeps, for each of its places, the
 earliest event of a random process that runs over the bag's weights; two signatures agree in a
 place with a probability equal to the similarity.  Texts that agree on a band of places are
-compared with two leaders of that band, shingle by shingle, and linked texts form a class.  Then
-all pairs of a band that are still in different classes are compared as well, so no link is lost.
+compared with two leaders of that band, shingle by shingle, and linked texts form a class.  Where
+a band still holds several classes, its texts meet again under their rare shingles: two texts that
+are similar enough must share one of those, so no link is lost and few pairs are compared in vain.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import connected_components
@@ -116,12 +117,47 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> Data
     return saved(bag_similarity(pairs.join(named("a"), "a").join(named("b"), "b")).where(F.col("similarity") >= similarity).select("a", "b"), "similar")
 
 
+def text_shingles(texts: DataFrame) -> DataFrame:
+    """(key, size, item, n): each distinct shingle of each text, how often it is there, and the text's number of shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, _, shingle = find_shingles(find_words(part.column("text")))
+                size = np.bincount(row, minlength=len(part))
+                row, item, count = bags(row, shingle)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(pa.array(row)), *(pa.array(x.astype(np.int64)) for x in (size[row], item, count))], names=["key", "size", "item", "n"],
+                )
+
+    return texts.select("key", "text").mapInArrow(run, "key binary, size long, item long, n long")
+
+
+def possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of the texts (key, root, text) with different roots that can be at least so similar.
+
+    No such pair is left out.  The shingles of all texts are ordered from rare to frequent.  What two
+    texts share lies in both from their first common shingle on, so that shingle must come early enough
+    for the rest of either text to hold all that they need to share.  Texts on one template, whose common
+    part comes last, do not meet.
+    """
+    shingles = saved(text_shingles(texts), "shingles")
+    held = shingles.groupBy("item").agg(F.count("*").alias("texts")).where("texts > 1")
+    frequent_first = Window.partitionBy("key").orderBy(F.desc("texts"), "item").rowsBetween(Window.unboundedPreceding, 0)
+    early = shingles.join(held, "item").withColumn("rest", F.sum("n").over(frequent_first)).where(F.col("rest") >= similarity * F.col("size") - 1e-6)
+    early = saved(early.join(texts.select("key", "root"), "key").select("item", "key", "root", "size", "rest"), "early")
+    a, b = early.alias("a"), early.alias("b")
+    needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    meet = (F.col("a.item") == F.col("b.item")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, meet & (F.least("a.rest", "b.rest") >= needed)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+
+
 def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(node, root) of the texts that links join: pairs that share a band and are at least so similar.
 
     First each band's texts meet two leaders: the smallest key, and a text picked by a hash, which
-    differs from band to band.  That joins most families at little cost.  Where a band still holds
-    several classes, all texts outside its largest one meet every text of the other classes.
+    differs from band to band.  That joins most families at little cost.  The texts of bands that
+    still hold several classes then meet wherever they can be similar enough.
     """
     keys = saved(band_keys(texts, bands, rows), "bands")
     pair = F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")
@@ -132,12 +168,11 @@ def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
     roots = saved(connected_components(similar_pairs(texts, met, similarity)), "roots")
 
     placed = keys.join(roots.withColumnRenamed("node", "key"), "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    apart = sizes.groupBy("band").agg(F.count("*").alias("classes"), F.sum("n").alias("texts"), F.max_by("root", F.struct("n", "root")).alias("largest"))
-    placed = saved(placed.join(apart.where("classes > 1 and texts > 2"), "band").select("band", "key", "root", "largest"), "apart")  # two texts have met
-    others = placed.where("root != largest").select("band", F.col("key").alias("b"), F.col("root").alias("root_b"))
-    left = placed.join(others, "band").where("root != root_b").select(*pair).distinct().join(met, ["a", "b"], "left_anti")
-    more = similar_pairs(texts, saved(left, "pairs"), similarity)
+    apart = placed.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("other"), F.count("*").alias("texts"))
+    apart = placed.join(apart.where("one != other and texts > 2"), "band").select("key", "root").distinct()  # two texts have met
+    apart = saved(texts.join(apart, "key").select("key", "root", "text"), "apart")
+    left = possible_pairs(apart, similarity).join(met, ["a", "b"], "left_anti")
+    more = similar_pairs(apart, saved(left, "pairs"), similarity)
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
 
