@@ -6,7 +6,7 @@ the table that the night before left.  Still, many nights need no loop over tabl
 guess of all bookmarks, one pass over a few narrow columns tells when each line was replaced, and
 so what the bookmarks really were.  They are right at least up to the first night where guess and
 finding differ, so the pass is repeated with what it found until nothing changes, mostly
-two or three times.  Wide rows are fetched once, for what is in the table at the end.
+two or three times.  Wide rows are joined once, when all bookmarks are known.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync import schemas
-from tablesync.operators.joins import BOM_COLUMNS, LINE_COLUMNS, ORDER_LINE_VIEW, to_view_layout
+from tablesync.operators.audit import high_water_marks
+from tablesync.operators.joins import BOM_COLUMNS, LINE_COLUMNS, ORDER_LINE_VIEW, changed_after, to_view_layout
 from tablesync.operators.lifetimes import UNTIL, until_replaced
 from tablesync.operators.loads import NIGHT, KeyedUpsert, watermark_after
 from tablesync.operators.quality import bad_rows_flag, passing_nights, table_drift
@@ -83,9 +84,9 @@ def takeovers(pairs: DataFrame, marks: dict[int, Marks], lookback: int) -> DataF
     return pairs.withColumn(NIGHT, F.explode(F.transform(F.filter(table, joins), lambda m: m["night"])))
 
 
-def with_replacement(rows: DataFrame) -> DataFrame:
-    """The next night that took over the same line, as ``_until``."""
-    later = Window.partitionBy("orderlineid").orderBy(NIGHT).rangeBetween(1, Window.unboundedFollowing)
+def with_replacement(rows: DataFrame, key: str = "orderlineid") -> DataFrame:
+    """The next night that took over the same line, or other ``key``, as ``_until``."""
+    later = Window.partitionBy(key).orderBy(NIGHT).rangeBetween(1, Window.unboundedFollowing)
     return rows.withColumn(UNTIL, F.min(NIGHT).over(later))
 
 
@@ -95,17 +96,18 @@ def marks_before(night: int, spans: Sequence[Span]) -> Marks:
     return Marks(greatest(s.created for s in held), greatest(s.updated for s in held), sum(s.rows for s in held))
 
 
-def settle(stored: DataFrame, pairs: DataFrame, nights: Sequence[int], lookback: int) -> tuple[dict[int, Marks], list[Span]]:
+def settle(stored: DataFrame, pairs: DataFrame, nights: Sequence[int], lookback: int, key: str = "orderlineid") -> tuple[dict[int, Marks], list[Span]]:
     """The marks of each night, and what the nights took over and replaced.
 
     ``stored`` has the rows that were in the table before.  At most a row per pair of nights comes to the Spark driver.
     """
-    columns = ["orderlineid", *TIMES, NIGHT]
+    columns = [key, *TIMES, NIGHT]
     figures = [F.max("createdat"), F.max("updatedat"), F.count(F.lit(1))]
-    first = [Span(r[0], None, *r[1:]) for r in stored.select(*columns).unionByName(pairs.withColumn(NIGHT, F.col("_from")).select(*columns)).groupBy(NIGHT).agg(*figures).collect()]
+    landed = pairs.where(F.col("_from") >= nights[0]).withColumn(NIGHT, F.col("_from"))  # so the first night's marks are right at once
+    first = [Span(r[0], None, *r[1:]) for r in stored.select(*columns).unionByName(landed.select(*columns)).groupBy(NIGHT).agg(*figures).collect()]
     marks = {n: marks_before(n, first) for n in nights}
     while True:
-        rows = with_replacement(stored.select(*columns).unionByName(takeovers(pairs, marks, lookback).select(*columns)))
+        rows = with_replacement(stored.select(*columns).unionByName(takeovers(pairs, marks, lookback).select(*columns)), key)
         spans = [Span(*r) for r in rows.groupBy(NIGHT, UNTIL).agg(*figures).collect()]
         found = {n: marks_before(n, spans) for n in nights}
         if found == marks:
@@ -113,28 +115,30 @@ def settle(stored: DataFrame, pairs: DataFrame, nights: Sequence[int], lookback:
         marks = found
 
 
-def refresh_order_line_view(spark: SparkSession, root: str, lookback: int = LOOKBACK_MS, warehouse: str | None = None, until: int | None = None) -> LastingTable:
-    """Bring the lasting order-line table up to date with all nights landed since its last refresh, or those up to ``until``."""
-    view = LastingTable(spark, warehouse or warehouse_of(spark, root), "order_line_view", f"{ORDER_LINE_VIEW}, {NIGHT} bigint")
+def may_change(marks: dict[int, Marks], lookback: int) -> Column:
+    """Lines that some night can take over: those past the lowest marks, or all if a night starts from an empty table."""
+    if not all(m.rows for m in marks.values()):
+        return F.lit(True)
+    lowest = (min((v for v in column if v is not None), default=None) for column in zip(*((m.created, m.updated) for m in marks.values())))
+    return changed_after(*lowest, lookback)
+
+
+def refresh_nights(view: LastingTable, lines: DataFrame, boms: DataFrame, nights: Sequence[int], lookback: int) -> None:
+    """Refresh the table for all ``nights`` from ``versions`` of lines and BOMs, and log each night."""
     state = view.state()
-    since = state.last_load or 0
-    lines, boms = (df if until is None else df.where(F.col(NIGHT) <= until) for df in (orders.lines(spark, root), orders.boms(spark, root)))
-    landed = lines.select(NIGHT).unionByName(boms.select(NIGHT)).where(F.col(NIGHT) > since).distinct()
-    nights = sorted(r[0] for r in landed.collect())
-    if not nights:
-        return view
-    candidates = joined_versions(
-        versions(lines, "orderlineid", schemas.REQUIRED["order_lines"], nights[0]), versions(boms, "orderbomid", schemas.REQUIRED["order_boms"], nights[0]),
-    )
-    path = scratch_dir(spark, "order_line_versions")
+    stored = view.read(state)
+    if len(nights) == 1 and state.rows:  # the only marks are known before anything is joined
+        lines = lines.where(changed_after(*high_water_marks(stored).first(), lookback))
+    candidates = joined_versions(lines, boms).select("orderlineid", *TIMES, "_from", "_to")
+    path = scratch_dir(view.spark, "order_line_versions")
     candidates.write.parquet(path)
-    pairs, stored = spark.read.schema(candidates.schema).parquet(path), view.read(state)
+    pairs = view.spark.read.schema(candidates.schema).parquet(path)
     marks, spans = settle(stored, pairs, nights, lookback)
-    taken = takeovers(pairs, marks, lookback)
     bucket = KeyedUpsert(("orderlineid",)).part()
-    touched = {r[0] for r in taken.select(bucket).distinct().collect()}  # at most one per bucket
+    touched = {r[0] for r in takeovers(pairs, marks, lookback).select(bucket).distinct().collect()}  # at most one per bucket
     version, parts = None, []
     if touched:
+        taken = takeovers(joined_versions(lines.where(may_change(marks, lookback)), boms), marks, lookback)
         kept = view.read(state, touched).select(*view.schema.names).unionByName(taken.select(*view.schema.names))
         version, parts = view.write(with_replacement(kept).where(F.col(UNTIL).isNull()).withColumn(PART, bucket), touched)
     records, rows = [], state.rows
@@ -145,6 +149,19 @@ def refresh_order_line_view(spark: SparkSession, root: str, lookback: int = LOOK
         last = n == nights[-1]
         records.append((n, added, 0, "success", watermark_after(n), rows, version if last else None, parts if last else None, details))
     view.commit(records)
+
+
+def refresh_order_line_view(spark: SparkSession, root: str, lookback: int = LOOKBACK_MS, warehouse: str | None = None, until: int | None = None) -> LastingTable:
+    """Bring the lasting order-line table up to date with all nights landed since its last refresh, or those up to ``until``."""
+    view = LastingTable(spark, warehouse or warehouse_of(spark, root), "order_line_view", f"{ORDER_LINE_VIEW}, {NIGHT} bigint")
+    since = view.state().last_load or 0
+    lines, boms = (df if until is None else df.where(F.col(NIGHT) <= until) for df in (orders.lines(spark, root), orders.boms(spark, root)))
+    landed = lines.select(NIGHT).unionByName(boms.select(NIGHT)).where(F.col(NIGHT) > since).distinct()
+    nights = sorted(r[0] for r in landed.collect())
+    if nights:
+        required = schemas.REQUIRED
+        current = versions(lines, "orderlineid", required["order_lines"], nights[0]), versions(boms, "orderbomid", required["order_boms"], nights[0])
+        refresh_nights(view, *current, nights, lookback)
     return view
 
 

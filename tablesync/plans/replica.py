@@ -8,20 +8,19 @@ polling cycle bookmarks the replica by its own maxima before pulling newer sourc
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync import schemas
-from tablesync.operators.audit import high_water_marks
-from tablesync.operators.joins import ORDER_LINE_VIEW, changed_after, join_lines_to_bom
+from tablesync.operators.joins import ORDER_LINE_VIEW
+from tablesync.operators.lifetimes import UNTIL, until_replaced
 from tablesync.operators.loads import BAD, KeyedUpsert, load_pending
-from tablesync.operators.merge import replay_upserts, union_all
+from tablesync.operators.merge import union_all
 from tablesync.operators.quality import replica_health
 from tablesync.plans import orders
 from tablesync.plans.common import NIGHT, latest_version, publish
-from tablesync.plans.order_view import LOOKBACK_MS, refresh_order_line_view
+from tablesync.plans.order_view import LOOKBACK_MS, TIMES, refresh_nights, refresh_order_line_view, settle, takeovers, with_replacement
 from tablesync.session import scratch_dir
 from tablesync.sinks.lasting import PART, LastingTable
 from tablesync.sources.tables import read_table
@@ -104,30 +103,34 @@ def reseed_if_behind(replica: LastingTable, warehouse: DataFrame, key: str, load
     return "reseeded"
 
 
-def poll_and_upsert(replica: LastingTable, source: DataFrame, key: str, cycle: int) -> None:
-    """One polling cycle: bookmark the replica by its own creation and update maxima, pull the source
-    rows past either bookmark and upsert them by key.
+def poll_and_upsert(replica: LastingTable, extracts: DataFrame, key: str, cycles: Sequence[int]) -> DataFrame:
+    """Polling cycles in ascending order: each bookmarks the replica by its own creation and update maxima,
+    pulls the source rows past either bookmark and upserts them by key.
 
-    Both bookmarks are taken before the pull.  A row of the replica keeps the ``cycle`` that brought it.
+    The source at a cycle holds the distinct rows of each key's latest extract up to then.  All bookmarks are
+    settled over a few narrow columns before anything is pulled, so the replica is written once however many
+    cycles there are.  A row of the replica keeps the cycle that brought it.  Returns all rows that the replica
+    held since before the first cycle, with the cycle that replaced each in ``_until``.
     """
-    created, updated = high_water_marks(replica.read()).first()
-    past = [F.col(c) > m for c, m in (("createdat", created), ("updatedat", updated)) if m is not None]
-    pulled = source.where(reduce(lambda a, b: a | b, past, F.lit(False)))
-    load_pending(replica, pulled.withColumn(NIGHT, F.lit(cycle).cast("bigint")).withColumn(BAD, F.lit(False)), KeyedUpsert((key,)))
-
-
-def refresh_view(view: LastingTable, lines: DataFrame, boms: DataFrame, cycle: int, lookback: int = LOOKBACK_MS) -> None:
-    """Join the lines changed since the view's bookmarks and replace them in the view; all lines if it is empty."""
-    changed = lines
-    if view.state().rows:
-        changed = lines.where(changed_after(*high_water_marks(view.read()).first(), lookback))
-    delta = join_lines_to_bom(changed, boms).withColumn(NIGHT, F.lit(cycle).cast("bigint"))
-    load_pending(view, delta.withColumn(BAD, F.lit(False)), KeyedUpsert(("orderlineid",)))
-
-
-def source_at(extracts: DataFrame, key: str, cycle: int) -> DataFrame:
-    """The source as it stood at ``cycle``: the distinct rows of each key's latest extract."""
-    return replay_upserts(extracts.where(F.col(NIGHT) <= cycle), [key]).distinct()
+    spark, stored = replica.spark, replica.read()
+    if not cycles or not replica.state().rows:  # an empty replica has no bookmarks to pull by
+        return stored.withColumn(UNTIL, F.lit(None).cast("bigint"))
+    landed = extracts.where(F.col(NIGHT) <= cycles[-1])
+    spans = with_replacement(landed.select(key, *TIMES, NIGHT), key).where(F.col(UNTIL).isNull() | (F.col(UNTIL) > cycles[0]))
+    spans = stored_once(spans.withColumnsRenamed({NIGHT: "_from", UNTIL: "_to"}), "source_versions")
+    marks, _ = settle(stored, spans, cycles, -1, key)  # past a bookmark, not at it
+    taken = takeovers(spans, marks, -1).select(key, "_from", "_to").distinct()
+    pulled = takeovers(landed.withColumnRenamed(NIGHT, "_from").join(taken, [key, "_from"]), marks, -1)
+    pulled = stored_once(pulled.select(*replica.schema.names).distinct(), "pulled")
+    load_pending(replica, pulled.withColumn(BAD, F.lit(False)), KeyedUpsert((key,)))
+    return until_replaced(stored.unionByName(pulled), [key], NIGHT)
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and read it back, so that later steps do not compute it again."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def order_replica_poll_cycle(spark: SparkSession, root: str, cut: int = REPLICA_CUT) -> DataFrame:
@@ -136,23 +139,25 @@ def order_replica_poll_cycle(spark: SparkSession, root: str, cut: int = REPLICA_
     extracts = read_table(spark, root, "order_headers")
     replica = lasting_replica(spark, scratch_dir(spark, "order_replica"), "order_headers")
     reseed_if_behind(replica, orders.current_headers(extracts.where(F.col(NIGHT) <= cut)), "orderid", cut)
-    poll_and_upsert(replica, orders.source_headers(extracts), "orderid", cut + 1)
+    source = stored_once(orders.source_headers(extracts).withColumn(NIGHT, F.lit(cut + 1).cast("bigint")), "order_source")
+    poll_and_upsert(replica, source, "orderid", [cut + 1])
     return replica.read().select(*schemas.field_names(orders.HEADER_COLUMNS))
 
 
 def run_cycles(spark: SparkSession, root: str, work: str, cut: int, cycles: Sequence[int], names: Sequence[str]) -> dict[str, str]:
     """Start the replicas ``names`` and the order-line view below ``work`` from the warehouse tables as of
-    ``cut``, then poll each replica and refresh the view once per cycle; returns what was done to each at first."""
+    ``cut``, then poll each replica and refresh the view once per cycle; returns what was done to each at first.
+
+    What a replica pulls does not depend on the others or the view, so each goes through all cycles in turn."""
     extracts = {name: read_table(spark, root, name) for name in names}
     replicas = {name: lasting_replica(spark, work, name) for name in names}
     actions = {
         name: reseed_if_behind(replicas[name], CURRENT[name](extracts[name].where(F.col(NIGHT) <= cut)), ORDER_TABLES[name], cut) for name in names
     }
     view = refresh_order_line_view(spark, root, warehouse=work, until=cut)
-    for cycle in cycles:
-        for name, replica in replicas.items():
-            poll_and_upsert(replica, source_at(extracts[name], ORDER_TABLES[name], cycle), ORDER_TABLES[name], cycle)
-        refresh_view(view, replicas["order_lines"].read(), replicas["order_boms"].read(), cycle)
+    held = {name: poll_and_upsert(replicas[name], extracts[name], ORDER_TABLES[name], cycles) for name in names}
+    if cycles:
+        refresh_nights(view, held["order_lines"], held["order_boms"], cycles, LOOKBACK_MS)
     return actions | {"order_line_view": "refreshed"}
 
 

@@ -4,7 +4,7 @@ import random
 
 from tablesync import schemas
 from tablesync.operators.loads import KeyedUpsert
-from tablesync.plans.replica import lasting_replica, near_real_time_line_view, order_replica_poll_cycle, reseed_if_behind
+from tablesync.plans.replica import lasting_replica, near_real_time_line_view, order_replica_poll_cycle, poll_and_upsert, reseed_if_behind
 
 from helpers import bag
 
@@ -70,6 +70,19 @@ def test_view_follows_the_polled_replicas(spark, tmp_path):
     assert bag(got.collect()) == bag(expected)
 
 
+def test_many_cycles_write_a_replica_once(spark, tmp_path):
+    lines, _ = order_line_rows(5)
+    extracts = spark.createDataFrame(lines, schemas.ORDER_LINES)
+    replica = lasting_replica(spark, str(tmp_path), "order_lines")
+    reseed_if_behind(replica, spark.createDataFrame(latest(lines, 0, 4), schemas.ORDER_LINES), "orderlineid", 4)
+    poll_and_upsert(replica, extracts, "orderlineid", [5, 6, 7, 8])
+    held = latest(lines, 0, 4)
+    for night in range(5, 9):
+        held = poll(held, set(latest(lines, 0, night)), 4, 6)
+    assert bag(replica.read().drop("extracted_at").collect()) == bag(r[:-1] for r in held)
+    assert len([f for f in (tmp_path / "order_lines" / "data").iterdir() if f.is_dir()]) == 2  # the copy it began with, and all cycles
+
+
 def test_poll_takes_rows_past_either_bookmark_only(spark, tmp_path):
     row = lambda k, created, updated, status, night: (k, created, updated, "c", None, status, 5, "true", 1.0, night)
     rows = [row(1, 10, None, 0, 1), row(2, 20, 50, 0, 1), row(2, 20, 50, 0, 1), row(1, 10, 40, 1, 2), row(3, 21, None, 0, 2), row(2, 20, 51, 2, 2)]
