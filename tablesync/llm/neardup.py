@@ -6,7 +6,8 @@ earliest event of a random process that runs over the bag's weights; two signatu
 place with a probability equal to the similarity.  Texts that agree on a band of places are
 compared with two leaders of that band, shingle by shingle, and linked texts form a class.  Where
 a band still holds several classes, its texts meet again under their rare shingles: two texts that
-are similar enough must share one of those, so no link is lost and few pairs are compared in vain.
+are similar enough must share one of those, so no link is lost.  There they first meet one central
+text per shingle, and only what is still apart after that is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -133,23 +134,36 @@ def text_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInArrow(run, "key binary, size long, item long, n long")
 
 
-def possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of the texts (key, root, text) with different roots that can be at least so similar.
+def early_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """(item, key, size, rest): the shingles by which a text (key, text) can meet those that are at least so similar.
 
-    No such pair is left out.  The shingles of all texts are ordered from rare to frequent.  What two
-    texts share lies in both from their first common shingle on, so that shingle must come early enough
-    for the rest of either text to hold all that they need to share.  Texts on one template, whose common
-    part comes last, do not meet.
+    The shingles of all texts are ordered from rare to frequent.  What two texts share lies in both from
+    their first common shingle on, so that shingle must come early enough for ``rest``, all that either
+    text has from there, to hold what they need to share.
     """
     shingles = saved(text_shingles(texts), "shingles")
     held = shingles.groupBy("item").agg(F.count("*").alias("texts")).where("texts > 1")
     frequent_first = Window.partitionBy("key").orderBy(F.desc("texts"), "item").rowsBetween(Window.unboundedPreceding, 0)
-    early = shingles.join(held, "item").withColumn("rest", F.sum("n").over(frequent_first)).where(F.col("rest") >= similarity * F.col("size") - 1e-6)
-    early = saved(early.join(texts.select("key", "root"), "key").select("item", "key", "root", "size", "rest"), "early")
-    a, b = early.alias("a"), early.alias("b")
+    early = shingles.join(held, "item").withColumn("rest", F.sum("n").over(frequent_first))
+    return early.where(F.col("rest") >= similarity * F.col("size") - 1e-6).select("item", "key", "size", "rest")
+
+
+def meeting(a: DataFrame, b: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts of different classes (``root``) that share an early shingle and can be so similar."""
     needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    meet = (F.col("a.item") == F.col("b.item")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
-    return a.join(b, meet & (F.least("a.rest", "b.rest") >= needed)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    meet = (F.col("a.item") == F.col("b.item")) & (F.col("a.root") != F.col("b.root")) & (F.least("a.rest", "b.rest") >= needed)
+    return a.alias("a").join(b.alias("b"), meet).select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
+
+
+def central_pairs(early: DataFrame, similarity: float) -> DataFrame:
+    """Possible pairs with the text of each shingle that has least of its own, so that most others are like it."""
+    central = F.max_by(F.struct("key", "root", "size", "rest"), F.struct(F.col("rest") / F.col("size"), "key"))
+    return meeting(early, early.groupBy("item").agg(central.alias("text")).select("item", "text.*"), similarity)
+
+
+def possible_pairs(early: DataFrame, similarity: float) -> DataFrame:
+    """All possible pairs.  Texts on one template, whose common part comes last, do not meet."""
+    return meeting(early, early, similarity)
 
 
 def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -157,7 +171,8 @@ def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
 
     First each band's texts meet two leaders: the smallest key, and a text picked by a hash, which
     differs from band to band.  That joins most families at little cost.  The texts of bands that
-    still hold several classes then meet wherever they can be similar enough.
+    still hold several classes then meet wherever they can be similar enough: first with the most
+    central text of each shingle, which joins nearly all of a large family, then all that are still apart.
     """
     keys = saved(band_keys(texts, bands, rows), "bands")
     pair = F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")
@@ -169,11 +184,15 @@ def linked_texts(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
 
     placed = keys.join(roots.withColumnRenamed("node", "key"), "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
     apart = placed.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("other"), F.count("*").alias("texts"))
-    apart = placed.join(apart.where("one != other and texts > 2"), "band").select("key", "root").distinct()  # two texts have met
-    apart = saved(texts.join(apart, "key").select("key", "root", "text"), "apart")
-    left = possible_pairs(apart, similarity).join(met, ["a", "b"], "left_anti")
-    more = similar_pairs(apart, saved(left, "pairs"), similarity)
-    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    apart = placed.join(apart.where("one != other and texts > 2"), "band").select("key").distinct()  # two texts have met
+    apart = saved(texts.join(apart, "key").select("key", "text"), "apart")
+    early = saved(early_shingles(apart, similarity), "early")
+    for choose in (central_pairs, possible_pairs):
+        rooted = early.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+        pairs = saved(choose(rooted, similarity).join(met, ["a", "b"], "left_anti"), "pairs")
+        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(similar_pairs(apart, pairs, similarity))
+        met, roots = met.union(pairs), connected_components(links)
+    return roots
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

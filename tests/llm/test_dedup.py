@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tablesync.llm import neardup
 from tablesync.llm.neardup import bag_signatures, near_duplicate_classes
 from tablesync.llm.passages import common_passages, remove_passages, repeated_passages
 from tablesync.llm.repeats import remove_repeats
@@ -60,6 +61,24 @@ def test_pairs_inside_a_large_family_are_found(documents, prose):
     assert got == {k: k - k % 2 for k in range(400)}
 
 
+def test_large_families_need_few_comparisons(documents, prose, monkeypatch):
+    """Copies of a template with two words changed each: about 0.8 alike, so that no single text is like all others."""
+    rng, compared, plain = random.Random(8), [], neardup.similar_pairs
+    monkeypatch.setattr(neardup, "similar_pairs", lambda texts, pairs, similarity: compared.append(pairs.count()) or plain(texts, pairs, similarity))
+    template, rows = prose(300, 120), [(0, " ".join(prose(300, 120)))]
+    for k in range(1, 600):
+        words = list(template)
+        for at in rng.sample(range(120), rng.choice((2, 2, 2, 3))):
+            words[at] = f"changed{k}"
+        rows.append((k, " ".join(words)))
+    bags = {i: bag(t) for i, t in rows}
+    alike = lambda a, b: (n := sum((a & b).values())) >= 0.8 * (a.total() + b.total() - n)
+    linked = {i for i, b in bags.items() if alike(b, bags[0])}
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(rows)).collect()}
+    assert len(linked) > 400 and all(got[i] == 0 for i in linked)
+    assert sum(compared[1:]) < 10 * len(rows)
+
+
 def test_classes_of_odd_rows(odd_documents):
     got = Counter((r["doc_id"], r["class_id"], r["class_size"]) for r in near_duplicate_classes(odd_documents).collect())
     assert got == Counter({(1, 1, 2): 1, (2, 1, 2): 1, (3, 3, 1): 1, (4, 4, 1): 1, (5, 5, 4): 2, (6, 5, 4): 1, (None, 5, 4): 1, (7, 7, 1): 1, (8, 8, 1): 1, (9, 9, 1): 1})
