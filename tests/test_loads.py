@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators.loads import BAD, NIGHT, Compaction, KeyedUpsert, TailFromDelta, TailFromMark, VersionReplace, load_pending, watermark_after
+from tablesync.operators.quality import passing_nights
 from tablesync.sinks.lasting import PART, LastingTable
 
 from helpers import bag
@@ -109,3 +110,16 @@ def test_what_is_written_counts_only_once_it_is_logged(spark, tmp_path):
     files = sum(len(f) for _, _, f in os.walk(tmp_path))
     assert load_pending(target, rows, KeyedUpsert(("k",))) == 0
     assert sum(len(f) for _, _, f in os.walk(tmp_path)) == files
+
+
+def test_large_tables_are_not_shuffled_to_leave_out_failed_nights(spark):
+    rows = spark.createDataFrame([(1, 100), (None, 200), (2, 200), (3, None)], f"k bigint, {NIGHT} bigint")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the table were too large to guess that few nights fail
+    try:
+        good = passing_nights(rows, F.col("k").isNull(), 0)
+        assert "SortMergeJoin" not in good._jdf.queryExecution().executedPlan().toString()
+        assert bag(good.select("k", NIGHT).collect()) == bag([(1, 100), (3, None)])
+    finally:
+        spark.conf.set(limit, before)
