@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync import schemas
 from tablesync.operators.joins import ORDER_LINE_VIEW, join_lines_to_bom
-from tablesync.operators.loads import KeepLatest, KeyedUpsert, TailFromDelta
+from tablesync.operators.loads import Appended, KeepLatest, KeyedUpsert, TailFromDelta
 from tablesync.plans import events
 from tablesync.sinks.lasting import LastingTable
 from tablesync.streaming.streams import LOAD, landing_stream, read_shards, run_to_end, stream_loads, stream_shards
@@ -52,16 +52,17 @@ def order_replica(spark: SparkSession, landing: str, work: str) -> DataFrame:
     """The latest row of each order by update time; rows older than the stored one are refused."""
     target = LastingTable(spark, work, "order_headers", f"{schemas.ORDER_HEADERS}, _time bigint, {LOAD} bigint")
     stream = landing_stream(spark, landing, schemas.ORDER_HEADERS, WEEK).withColumn("_time", F.coalesce("updatedat", "createdat"))
-    latest = KeepLatest(("orderid",), order=("_time", "extracted_at", "status"))
+    latest = Appended(KeepLatest(("orderid",), order=("_time", "extracted_at", "status")), LOAD)
     run_to_end(stream_loads(stream, target, latest, f"{work}/checkpoint"))
-    return target.read().select(*_columns(schemas.ORDER_HEADERS))
+    return latest.current(target.read()).select(*_columns(schemas.ORDER_HEADERS))
 
 
 def order_line_view(spark: SparkSession, landing: str, work: str, boms: LastingTable) -> DataFrame:
     """The derived order-line table: changed lines joined to the BOM table as each batch finds it."""
     target = LastingTable(spark, work, "order_line_view", f"{ORDER_LINE_VIEW}, {LOAD} bigint")
     stream = landing_stream(spark, landing, schemas.ORDER_LINES, WEEK)
+    upsert = Appended(KeyedUpsert(("orderlineid",)), LOAD)
     run_to_end(stream_loads(
-        stream, target, KeyedUpsert(("orderlineid",)), f"{work}/checkpoint", prepare=lambda lines: join_lines_to_bom(lines, boms.read(), keep=[LOAD]),
+        stream, target, upsert, f"{work}/checkpoint", prepare=lambda lines: join_lines_to_bom(lines, boms.read(), keep=[LOAD]),
     ))
-    return target.read().select(*schemas.field_names(ORDER_LINE_VIEW))
+    return upsert.current(target.read()).select(*schemas.field_names(ORDER_LINE_VIEW))

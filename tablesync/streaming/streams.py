@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.operators.loads import BAD, KeyedUpsert, TailFromDelta, load_pending
+from tablesync.operators.loads import BAD, Appended, KeyedUpsert, TailFromDelta, load_pending
 from tablesync.sinks.lasting import LastingTable
 
 LOAD = "_load"
@@ -62,7 +62,7 @@ def read_shards(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop(BATCH_COL)
 
 
-def stream_loads(stream: DataFrame, target: LastingTable, strategy: KeyedUpsert | TailFromDelta, checkpoint: str,
+def stream_loads(stream: DataFrame, target: LastingTable, strategy: KeyedUpsert | Appended | TailFromDelta, checkpoint: str,
                  night: str = "extracted_at", prepare: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None) -> StreamingQuery:
     """Apply each micro-batch to a lasting table, its nights in ascending order.
 
