@@ -97,7 +97,8 @@ def lasting_replica(spark: SparkSession, work: str, name: str) -> LastingTable:
 
 def reseed_if_behind(replica: LastingTable, warehouse: DataFrame, key: str, load: int) -> str:
     """Replace a replica that is missing or has fewer rows than the warehouse table by a copy of it."""
-    if replica.state().rows >= warehouse.count() and replica.state().last_load is not None:
+    state = replica.state()
+    if state.last_load is not None and state.rows >= warehouse.count():  # a missing one needs no count
         return "kept"
     replica.replace(warehouse.withColumn(NIGHT, F.lit(load).cast("bigint")).withColumn(PART, KeyedUpsert((key,)).part()), load)
     return "reseeded"

@@ -98,3 +98,13 @@ def test_only_a_short_replica_is_reseeded(spark, tmp_path):
     assert reseed_if_behind(replica, rows.where("orderid < 3"), "orderid", 2) == "kept"
     assert reseed_if_behind(replica, rows.unionByName(rows), "orderid", 2) == "reseeded" and replica.read().count() == 8
     assert replica.state().rows == 8 and KeyedUpsert(("orderid",)).buckets == 16
+
+
+def test_a_missing_replica_is_copied_without_a_count(spark, tmp_path, monkeypatch):
+    """Counting the warehouse table would compute it twice; only an existing replica is compared with it."""
+    warehouse = spark.createDataFrame([(k, k, *[None] * 7, 5) for k in range(20)], schemas.ORDER_HEADERS)
+    target, counted, count = lasting_replica(spark, str(tmp_path), "order_headers"), [], type(warehouse).count
+    monkeypatch.setattr(type(warehouse), "count", lambda self: counted.append(1) or count(self))
+    assert reseed_if_behind(target, warehouse, "orderid", 5) == "reseeded" and not counted
+    assert reseed_if_behind(target, warehouse, "orderid", 6) == "kept" and counted
+    assert target.state().rows == 20
